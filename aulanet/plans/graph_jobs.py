@@ -307,3 +307,109 @@ def approx_betweenness_sampled_job(spark, folder, fraction: float = 0.25, seed:
 
 def approx_closeness_sampled_job(spark, folder, fraction: float = 0.25, seed: int = 42):
     return approx.sampled_closeness(simple(spark, folder), fraction=fraction, seed=seed)
+
+
+# Reference SQL (DuckDB dialect) over the dataset tables, registered as views
+# under their table names.  Tests compare the jobs above with these.
+
+EDGES_SQL_CTE = """
+edges AS (
+    SELECT atributos['id_curso_origen'] AS graph_id, idinteraccion AS edge_id,
+           atributos['nodo_origen'] AS src, coalesce(atributos['nodo_destino'], '') AS dst
+    FROM interaction_records
+    WHERE coalesce(atributos['id_curso_origen'], '') <> '' AND coalesce(atributos['nodo_origen'], '') <> ''
+),
+addressed AS (SELECT * FROM edges WHERE dst <> ''),
+simple AS (
+    SELECT graph_id, least(src, dst) AS node_a, greatest(src, dst) AS node_b, min(edge_id) AS edge_id
+    FROM addressed GROUP BY ALL
+)"""
+
+SCAN_INTERACTIONS_SQL = """
+SELECT idinteraccion AS interaction_id, atributos AS attributes, atributos['id_curso_origen'] AS course_id
+FROM interaction_records"""
+
+SCAN_COURSE_SQL = """
+SELECT idinteraccion AS interaction_id, atributos AS attributes
+FROM interaction_records WHERE atributos['id_curso_origen'] = '1'"""
+
+EXTRACT_EDGES_SQL = f"WITH {EDGES_SQL_CTE} SELECT * FROM edges"
+
+ADDRESSED_EDGES_SQL = f"WITH {EDGES_SQL_CTE} SELECT * FROM addressed"
+
+UNADDRESSED_COURSE_EDGES_SQL = f"WITH {EDGES_SQL_CTE} SELECT * FROM edges WHERE dst = '' AND graph_id = '1'"
+
+NUMERIC_NODE_IDS_SQL = f"""
+WITH {EDGES_SQL_CTE},
+parsed AS (
+    SELECT graph_id, edge_id,
+           CASE WHEN regexp_full_match(src, '-?[0-9]+') THEN try_cast(src AS BIGINT) END AS src_id,
+           CASE WHEN dst = '' THEN 0::BIGINT
+                WHEN regexp_full_match(dst, '-?[0-9]+') THEN try_cast(dst AS BIGINT) END AS dst_id
+    FROM edges
+)
+SELECT * FROM parsed WHERE src_id IS NOT NULL AND dst_id IS NOT NULL"""
+
+SIMPLE_GRAPH_EDGES_SQL = f"WITH {EDGES_SQL_CTE} SELECT graph_id, node_a, node_b, edge_id FROM simple"
+
+MULTIGRAPH_EDGES_SQL = f"""
+WITH {EDGES_SQL_CTE}
+SELECT graph_id, edge_id, least(src, dst) AS node_a, greatest(src, dst) AS node_b FROM addressed"""
+
+COURSE_VERTICES_SQL = f"""
+WITH {EDGES_SQL_CTE}
+SELECT DISTINCT graph_id, src AS node FROM addressed UNION SELECT DISTINCT graph_id, dst FROM addressed"""
+
+COURSE_NODE_COUNTS_SQL = f"""
+WITH {EDGES_SQL_CTE},
+v AS (SELECT graph_id, src AS node FROM addressed UNION SELECT graph_id, dst FROM addressed)
+SELECT graph_id, count(*)::BIGINT AS node_count FROM v GROUP BY graph_id"""
+
+SIMPLE_DEGREES_SQL = f"""
+WITH {EDGES_SQL_CTE},
+ends AS (SELECT graph_id, node_a AS node FROM simple
+         UNION ALL SELECT graph_id, node_b FROM simple WHERE node_a <> node_b)
+SELECT graph_id, node, count(*)::BIGINT AS degree, count(*)::BIGINT AS in_degree, count(*)::BIGINT AS out_degree
+FROM ends GROUP BY ALL"""
+
+MULTIGRAPH_DEGREES_SQL = f"""
+WITH {EDGES_SQL_CTE},
+ends AS (SELECT graph_id, src AS node FROM addressed
+         UNION ALL SELECT graph_id, dst FROM addressed WHERE src <> dst)
+SELECT graph_id, node, count(*)::BIGINT AS degree FROM ends GROUP BY ALL"""
+
+DIRECTED_DEGREES_SQL = """
+WITH d AS (
+    SELECT atributos['id_curso_origen'] AS graph_id,
+           CASE WHEN regexp_full_match(atributos['nodo_origen'], '-?[0-9]+')
+                THEN try_cast(atributos['nodo_origen'] AS BIGINT) END AS src_id,
+           CASE WHEN regexp_full_match(atributos['nodo_destino'], '-?[0-9]+')
+                THEN try_cast(atributos['nodo_destino'] AS BIGINT) END AS dst_id
+    FROM interaction_records
+    WHERE coalesce(atributos['id_curso_origen'], '') <> '' AND coalesce(atributos['nodo_origen'], '') <> ''
+      AND coalesce(atributos['nodo_destino'], '') <> ''
+),
+ok AS (SELECT * FROM d WHERE src_id IS NOT NULL AND dst_id IS NOT NULL),
+ends AS (SELECT graph_id, src_id AS node, 0 AS i, 1 AS o FROM ok UNION ALL SELECT graph_id, dst_id, 1, 0 FROM ok)
+SELECT graph_id, node, sum(i)::BIGINT AS in_degree, sum(o)::BIGINT AS out_degree FROM ends GROUP BY ALL"""
+
+TOP10_DEGREE_PER_COURSE_SQL = f"""
+WITH {EDGES_SQL_CTE},
+ends AS (SELECT graph_id, node_a AS node FROM simple
+         UNION ALL SELECT graph_id, node_b FROM simple WHERE node_a <> node_b),
+deg AS (SELECT graph_id, node, count(*)::BIGINT AS degree FROM ends GROUP BY ALL),
+ranked AS (SELECT *, row_number() OVER (PARTITION BY graph_id ORDER BY degree DESC, node) AS position FROM deg)
+SELECT graph_id, position::BIGINT AS position, node, degree FROM ranked WHERE position <= 10"""
+
+TRIANGLE_COUNTS_SQL = f"""
+WITH {EDGES_SQL_CTE},
+e AS (SELECT graph_id, node_a AS a, node_b AS b FROM simple WHERE node_a <> node_b),
+tri AS (
+    SELECT e1.graph_id, e1.a AS x, e1.b AS y, e2.b AS z
+    FROM e e1 JOIN e e2 ON e1.graph_id = e2.graph_id AND e1.b = e2.a
+    JOIN e e3 ON e3.graph_id = e1.graph_id AND e3.a = e1.a AND e3.b = e2.b
+),
+corners AS (SELECT graph_id, x AS node FROM tri UNION ALL SELECT graph_id, y FROM tri UNION ALL SELECT graph_id, z FROM tri),
+v AS (SELECT graph_id, node_a AS node FROM simple UNION SELECT graph_id, node_b FROM simple),
+c AS (SELECT graph_id, node, count(*) AS n FROM corners GROUP BY ALL)
+SELECT v.graph_id, v.node, coalesce(c.n, 0)::BIGINT AS triangles FROM v LEFT JOIN c USING (graph_id, node)"""

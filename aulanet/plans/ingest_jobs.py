@@ -192,3 +192,85 @@ def ingest_csv_inferred_types_job(spark, folder):
     inferred = csv_exports.read_csv(spark, landing, infer_schema=True, clean=False)
     return cast_to_strings(inferred.select(*[c for c in inferred.columns if c != "file_name"]))
 
+
+
+# Reference SQL (DuckDB dialect) over the dataset tables, registered as views
+# under their table names.  Tests compare the jobs above with these.
+
+def _clean_sql(column: str) -> str:
+    """DuckDB expression: trim spaces, then '' or 'null' is NULL."""
+    return f"CASE WHEN trim({column}, ' ') IN ('', 'null') THEN NULL ELSE trim({column}, ' ') END AS {column}"
+
+
+_CLEANED_SQL = ", ".join(["idinteraccion"] + [_clean_sql(c) for c in INTERACTION_COLUMNS[1:]])
+
+KEYED_LOG_SQL = f"""
+WITH cleaned AS (SELECT {_CLEANED_SQL}, ingest_seq FROM interaction_log)
+SELECT DISTINCT ON (idinteraccion) * FROM cleaned ORDER BY idinteraccion, ingest_seq DESC"""
+
+MERGED_KEYED_SQL = f"""
+WITH cleaned AS (
+    SELECT {_CLEANED_SQL}, ingest_seq FROM interaction_log
+    UNION ALL
+    SELECT {_CLEANED_SQL}, ingest_seq FROM interaction_updates
+)
+SELECT DISTINCT ON (idinteraccion) * FROM cleaned ORDER BY idinteraccion, ingest_seq DESC"""
+
+UPDATES_AS_TEXT_SQL = """
+SELECT idinteraccion, idorigen, tipoorigen, iddestino, tipodestino, tipointeraccion, valorinteraccion,
+       idprecedente, idcurso, fecha, plataforma, CAST(ingest_seq AS VARCHAR) AS ingest_seq,
+       CAST(batch_no AS VARCHAR) AS batch_no
+FROM interaction_updates"""
+
+DUPLICATE_WRITES_SQL = f"""
+WITH c AS (SELECT idinteraccion, ingest_seq, {_clean_sql('idcurso')} FROM interaction_log)
+SELECT idinteraccion, count(*)::BIGINT AS writes, count(DISTINCT ingest_seq)::BIGINT AS versions,
+       (count(DISTINCT idcurso) + max(CASE WHEN idcurso IS NULL THEN 1 ELSE 0 END)) > 1 AS changed_course,
+       min(ingest_seq) AS first_seq, max(ingest_seq) AS last_seq
+FROM c GROUP BY idinteraccion HAVING count(*) > 1"""
+
+MOVED_INTERACTIONS_SQL = f"""
+WITH b AS ({KEYED_LOG_SQL}), a AS ({MERGED_KEYED_SQL})
+SELECT b.idinteraccion, b.idcurso AS old_course, a.idcurso AS new_course, b.idorigen AS old_sender,
+       a.idorigen AS new_sender, b.iddestino AS old_recipient, a.iddestino AS new_recipient
+FROM b JOIN a USING (idinteraccion)
+WHERE b.idcurso IS DISTINCT FROM a.idcurso OR b.idorigen IS DISTINCT FROM a.idorigen
+   OR b.iddestino IS DISTINCT FROM a.iddestino"""
+
+INVALID_RECORDS_SQL = """
+WITH r AS (
+    SELECT idinteraccion, atributos['id_curso_origen'] AS course, atributos['nodo_origen'] AS s,
+           atributos['nodo_destino'] AS d FROM interaction_records
+),
+t AS (
+    SELECT idinteraccion, course,
+        CASE WHEN coalesce(course, '') = '' THEN 'no_course'
+             WHEN coalesce(s, '') = '' THEN 'no_sender'
+             WHEN NOT regexp_full_match(s, '-?[0-9]+') OR try_cast(s AS BIGINT) IS NULL THEN 'bad_sender_id'
+             WHEN coalesce(d, '') <> '' AND (NOT regexp_full_match(d, '-?[0-9]+') OR try_cast(d AS BIGINT) IS NULL)
+                  THEN 'bad_recipient_id' END AS reason
+    FROM r
+)
+SELECT * FROM t WHERE reason IS NOT NULL"""
+
+INVALID_LOG_ROWS_SQL = f"""
+WITH m AS ({MERGED_KEYED_SQL}),
+t AS (
+    SELECT idinteraccion, idcurso, fecha,
+        CASE WHEN idcurso IS NULL THEN 'no_course'
+             WHEN idorigen IS NULL THEN 'no_sender'
+             WHEN fecha IS NULL OR NOT regexp_full_match(fecha, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}')
+                  OR try_strptime(fecha, '%Y-%m-%d') IS NULL THEN 'bad_date' END AS reason
+    FROM m
+)
+SELECT * FROM t WHERE reason IS NOT NULL"""
+
+PACKED_ATTRIBUTES_SQL = f"""
+WITH k AS ({KEYED_LOG_SQL})
+SELECT idinteraccion, map_from_entries(list_filter([
+    {{'k': 'id_curso_origen', 'v': idcurso}}, {{'k': 'nodo_origen', 'v': idorigen}},
+    {{'k': 'nodo_destino', 'v': iddestino}}, {{'k': 'tipo_origen', 'v': tipoorigen}},
+    {{'k': 'tipo_destino', 'v': tipodestino}}, {{'k': 'tipo_interaccion', 'v': tipointeraccion}},
+    {{'k': 'valor_interaccion', 'v': valorinteraccion}}, {{'k': 'id_precedente', 'v': idprecedente}},
+    {{'k': 'fecha', 'v': fecha}}, {{'k': 'plataforma', 'v': plataforma}}], lambda e: e.v IS NOT NULL)) AS atributos
+FROM k"""
