@@ -23,8 +23,11 @@ from aulanet.functions.text import clean_text
 from aulanet.sources.tables import FLAT_SCHEMA, INTERACTION_COLUMNS
 
 # One field: a quoted field (spaces allowed around it, inner quotes doubled) or bare text.
-_QUOTED = r' *"(?:[^"]|"")*" *'
-_BARE = r'[^",]*'
+# The quantifiers are possessive: a valid closing quote is never followed by another
+# quote, so no match needs to give characters back, and Java's matcher then loops
+# instead of recursing once per character on values of several KB.
+_QUOTED = r' *+"(?:[^"]++|"")*+" *+'
+_BARE = r'[^",]*+'
 _FIELD = f"(?:{_QUOTED}|{_BARE})"
 _SPLITTABLE = f"^{_FIELD}(?:,{_FIELD})*$"
 _ELEVEN = "^" + ",".join([f"({_QUOTED}|{_BARE})"] * len(INTERACTION_COLUMNS)) + "$"
@@ -34,13 +37,13 @@ _BOM = "\ufeff"
 def field_value(raw) -> F.Column:
     """The value of one field: quotes and surrounding spaces removed, doubled quotes made single."""
     quoted = raw.rlike(f"^{_QUOTED}$")
-    inner = F.regexp_replace(F.regexp_replace(raw, r'^ *"|" *$', ""), '""', '"')
+    inner = F.regexp_replace(F.regexp_replace(raw, r'^ *+"|" *+$', ""), '""', '"')
     return F.when(quoted, inner).otherwise(raw)
 
 
 def field_count(line) -> F.Column:
     """Number of fields of a splittable line: commas outside quoted sections, plus one."""
-    bare = F.regexp_replace(line, r'"(?:[^"]|"")*"', "")
+    bare = F.regexp_replace(line, r'"(?:[^"]++|"")*+"', "")
     return F.size(F.split(bare, ",", -1)).cast("bigint")
 
 
