@@ -87,3 +87,18 @@ def metrics(edges, damping=0.85):
             component_size=reached + 1,
         )
     return out
+
+
+def directed_fixed_point(arcs, reset):
+    """Ranks of r(v) = reset + (1 - reset) * sum r(u)/outdeg(u) over a list of (u, v) arcs."""
+    nodes = sorted({x for a in arcs for x in a})
+    idx = {v: i for i, v in enumerate(nodes)}
+    out = defaultdict(int)
+    for u, _ in arcs:
+        out[u] += 1
+    m = np.zeros((len(nodes), len(nodes)))
+    for u, v in arcs:
+        m[idx[v], idx[u]] += 1.0 / out[u]
+    r = np.linalg.solve(np.eye(len(nodes)) - (1 - reset) * m, np.full(len(nodes), reset))
+    return {v: float(r[idx[v]]) for v in nodes}
+
