@@ -126,3 +126,23 @@ def test_sample_exports(spark, data_dir, sample):
     assert got == report
     rows = I.ingest_csv_exports_job(spark, folder).collect()
     assert {r.idinteraccion: tuple(r) for r in rows} == latest
+
+
+def test_stream_ingest_matches_batch_and_restarts(spark, data_dir, tmp_path):
+    from aulanet.streaming import jobs as S
+    from sqlcheck import rows_of_spark
+
+    folder = os.path.join(data_dir, "odd")
+    lines = spark.read.parquet(os.path.join(folder, "export_lines.parquet"))
+    names = sorted(r.file_name for r in lines.select("file_name").distinct().collect())
+    landing, root = str(tmp_path / "landing"), str(tmp_path / "stream")
+    half = names[: len(names) // 2]
+    C.write_export_files(lines.filter(lines.file_name.isin(half)), landing)
+    S.ingest_export_stream(spark, landing, root)
+    C.write_export_files(lines.filter(~lines.file_name.isin(half)), landing + "-rest")
+    for f in os.listdir(landing + "-rest"):
+        if f.startswith("file_name="):
+            os.rename(os.path.join(landing + "-rest", f), os.path.join(landing, f))
+    table = S.ingest_export_stream(spark, landing, root)
+    batch = I.ingest_csv_exports_job(spark, folder)
+    assert rows_of_spark(table.read().select(*batch.columns)) == rows_of_spark(batch)
