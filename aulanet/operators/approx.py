@@ -86,7 +86,9 @@ def sampled_closeness(simple: DataFrame, fraction: float = 0.25, seed: int = 42,
     """
     verts = vertices(simple)
     sources = sample_sources(verts, fraction, seed, min_exact)
-    pairs = traverse(simple, sources.select("graph_id", "node")).pairs()
+    trav = traverse(simple, sources.select("graph_id", "node"))
+    trav.release()
+    pairs = trav.pairs()
     per_node = (
         pairs.filter(F.col("source") != F.col("target"))
         .groupBy("graph_id", F.col("target").alias("node"))

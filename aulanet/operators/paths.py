@@ -37,6 +37,10 @@ class Traversal:
     levels: list
     arcs: DataFrame
 
+    def release(self) -> None:
+        """Drop the cached arcs once no backward pass needs them."""
+        self.arcs.unpersist()
+
     def pairs(self) -> DataFrame:
         """All reachable pairs with their hop count, including (v, v, 0)."""
         out = None
@@ -51,11 +55,12 @@ def traverse(simple: DataFrame, sources: DataFrame | None = None) -> Traversal:
 
     ``sources`` is an optional (graph_id, node) frame restricting the start
     nodes; pairs naming no node of the graph start nothing.  Self-loops never
-    shorten a path, so they are dropped from the walk.  The arcs are cached
-    hash-partitioned on (graph_id, src), so each level shuffles only the frontier.
+    shorten a path, so they are dropped from the walk.  The arcs are cached but
+    not pre-partitioned: both join inputs then come from shuffles, which lets
+    adaptive execution split a hub node whose frontier rows would otherwise
+    all land in one task (a tutor writing to most of a large course).
     """
-    n_parts = int(simple.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    arcs = pin(traversal_arcs(simple).repartition(n_parts, "graph_id", "src"))
+    arcs = pin(traversal_arcs(simple))
     verts = vertices(simple)
     if sources is not None:
         verts = verts.join(sources.select("graph_id", "node").distinct(), ["graph_id", "node"], "left_semi")
@@ -93,12 +98,16 @@ def traverse(simple: DataFrame, sources: DataFrame | None = None) -> Traversal:
 
 def all_pairs_hops(simple: DataFrame) -> DataFrame:
     """(graph_id, source, target, hops) for every connected ordered pair, self pairs at 0."""
-    return traverse(simple).pairs()
+    trav = traverse(simple)
+    trav.release()
+    return trav.pairs()
 
 
 def hops_from_sources(simple: DataFrame, sources: DataFrame) -> DataFrame:
     """Shortest hops from the (graph_id, node) pairs in ``sources`` to every node they reach."""
-    return traverse(simple, sources).pairs()
+    trav = traverse(simple, sources)
+    trav.release()
+    return trav.pairs()
 
 
 def distance_metric(pairs: DataFrame, **aggregates: Column) -> DataFrame:
