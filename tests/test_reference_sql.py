@@ -6,6 +6,7 @@ import pytest
 
 from aulanet.plans import graph_jobs as G
 from aulanet.plans import ingest_jobs as I
+from aulanet.plans import report_jobs as R
 from sqlcheck import duck, rows_of_duck, rows_of_spark
 
 CASES = [
@@ -31,6 +32,8 @@ CASES = [
     (I.course_move_report_job, I.MOVED_INTERACTIONS_SQL),
     (I.quarantine_invalid_interactions_job, I.INVALID_RECORDS_SQL),
     (I.quarantine_invalid_log_rows_job, I.INVALID_LOG_ROWS_SQL),
+    (R.weekly_course_activity_job, R.WEEKLY_COURSE_ACTIVITY_SQL),
+    (R.course_density_report_job, R.COURSE_DENSITY_SQL),
 ]
 
 
