@@ -161,3 +161,37 @@ def test_sampled_estimates_are_exact_on_small_courses(spark, folder):
         if k[0] in small:
             assert btw[k] == pytest.approx(v["betweenness"])
             assert clo[k] == (None if v["closeness"] is None else pytest.approx(v["closeness"]))
+
+
+def test_hops_from_sources_are_rows_of_all_pairs(spark, folder):
+    from aulanet.operators.graph import simple_graph
+    from aulanet.operators.paths import all_pairs_hops, hops_from_sources
+    from aulanet.plans.graph_jobs import addressed
+
+    graph = simple_graph(addressed(spark, folder)).select("graph_id", "node_a", "node_b")
+    chosen = graph.select("graph_id", graph.node_a.alias("node")).distinct().orderBy("graph_id", "node").limit(7)
+    ghost = spark.createDataFrame([("1", "no-such-node"), ("no-such-course", "1000")], "graph_id string, node string")
+    sources = chosen.unionByName(ghost)
+    got = sorted(tuple(r) for r in hops_from_sources(graph, sources).collect())
+    keys = {(r.graph_id, r.node) for r in chosen.collect()}
+    want = sorted(tuple(r) for r in all_pairs_hops(graph).collect() if (r.graph_id, r.source) in keys)
+    assert got == want
+
+
+def test_single_course_multigraph_report(spark, folder):
+    rows = [(s, d) for g, s, d in course_edges(folder) if g == "1"]
+    simple_edges = {(min(s, d), max(s, d)) for s, d in rows}
+    want = metrics(simple_edges)
+    degree = defaultdict(int)
+    for s, d in rows:
+        degree[s] += 1
+        if s != d:
+            degree[d] += 1
+    got = {r.node: r for r in G.single_course_multigraph_report_job(spark, folder).collect()}
+    assert set(got) == set(want)
+    for node, v in want.items():
+        r = got[node]
+        assert r.in_degree == r.out_degree == degree[node]
+        assert r.node_count == v["node_count"] and r.eccentricity == v["eccentricity"]
+        assert r.betweenness == pytest.approx(v["betweenness"])
+        assert r.custom_closeness == r.closeness
