@@ -186,7 +186,11 @@ def ingest_csv_exports_job(spark, folder):
 
 
 def ingest_csv_inferred_types_job(spark, folder):
-    """The original loader: read the exports with type inference, then cast every column to text."""
+    """Typed loading: read the exports with type inference, then cast every column back to text.
+
+    Numbers and dates change their spelling on the way (' 50' becomes '50.0'), which is why
+    the all-text ingest is the default.
+    """
     landing = run_dir(spark, "export-files")
     csv_exports.write_export_files(read_table(spark, folder, "export_lines"), landing)
     inferred = csv_exports.read_csv(spark, landing, infer_schema=True, clean=False)

@@ -156,8 +156,8 @@ def read_csv(spark: SparkSession, path: str, infer_schema: bool = False, clean:
     """Read CSV exports with a header.
 
     By default every column is text with an explicit schema, leading blanks are
-    ignored and the text 'null' reads as NULL.  ``infer_schema`` reproduces the
-    original loader, which lets Spark guess types: ' 50' becomes 50.0 and a
+    ignored and the text 'null' reads as NULL.  ``infer_schema`` lets Spark
+    guess types instead: ' 50' becomes 50.0 and a
     date a timestamp, which ``cast_to_strings`` then spells differently.
     """
     reader = spark.read.option("header", True).option("quote", '"').option("escape", '"')
