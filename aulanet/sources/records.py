@@ -37,12 +37,13 @@ def scan_course(records: DataFrame, course: str = "1", course_key: str = COURSE_
 def write_interactions(interactions: DataFrame, path: str, files_per_course_range: int = 0) -> None:
     """Store scanned interactions sorted by course so course filters skip row groups.
 
-    Range-partitioning by ``course_id`` keeps each course in few files; the
-    Parquet min/max statistics then let ``scan_course`` read only those.
+    Range-partitioning by (course_id, interaction_id) keeps each course in few
+    files, and the Parquet min/max statistics then let ``scan_course`` read
+    only those.  The id column lets one very large course split across files.
     """
     parts = files_per_course_range or interactions.sparkSession.sparkContext.defaultParallelism
     (
-        interactions.repartitionByRange(parts, "course_id")
+        interactions.repartitionByRange(parts, "course_id", "interaction_id")
         .sortWithinPartitions("course_id")
         .write.mode("errorifexists")
         .parquet(path)
