@@ -102,3 +102,27 @@ def directed_fixed_point(arcs, reset):
     r = np.linalg.solve(np.eye(len(nodes)) - (1 - reset) * m, np.full(len(nodes), reset))
     return {v: float(r[idx[v]]) for v in nodes}
 
+
+
+def pagerank_rounds(edges, damping=0.85, tol=1e-5):
+    """(rounds, last_change, ranks) of power iteration from 1/n until a round's total change is at most tol."""
+    nodes = sorted({x for e in edges for x in e})
+    n = len(nodes)
+    degree, arcs = defaultdict(int), []
+    for a, b in edges:
+        arcs.append((a, b))
+        degree[a] += 1
+        if a != b:
+            arcs.append((b, a))
+            degree[b] += 1
+    r = {v: 1.0 / n for v in nodes}
+    k = 0
+    while True:
+        k += 1
+        nr = {v: (1 - damping) / n for v in nodes}
+        for u, v in arcs:
+            nr[v] += damping * r[u] / degree[u]
+        change = sum(abs(nr[v] - r[v]) for v in nodes)
+        r = nr
+        if change <= tol:
+            return k, change, r

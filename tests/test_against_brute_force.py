@@ -46,3 +46,20 @@ def test_rank_sums_and_rounds(spark, case):
         sizes[g] = v["node_count"]
     assert {r.graph_id: r.nodes for r in stats} == sizes
     assert all(r.last_change <= 1e-5 and r.rounds >= 1 for r in stats)
+
+
+def test_rounds_and_ranks_follow_the_stopping_rule(spark, case):
+    from brute import pagerank_rounds
+
+    folder, _ = case
+    graphs = simple_graphs(course_edges(folder))
+    from aulanet.operators.pagerank import undirected_pagerank
+
+    result = undirected_pagerank(G.simple(spark, folder))
+    stats = {r.graph_id: r for r in result.stats.collect()}
+    ranks = {(r.graph_id, r.node): r.pagerank for r in result.ranks.collect()}
+    for g, edges in graphs.items():
+        rounds, change, want = pagerank_rounds(edges)
+        assert stats[g].rounds == rounds and stats[g].last_change == pytest.approx(change, rel=1e-6)
+        for node, value in want.items():
+            assert ranks[(g, node)] == pytest.approx(value, rel=1e-9, abs=1e-12)
