@@ -1,10 +1,11 @@
 """Session helpers: where iterative jobs cut lineage and where jobs write tables.
 
 Iterative operators (breadth-first search, PageRank, label propagation) cut
-their lineage every round with a reliable ``checkpoint()``, and write jobs put
-their tables under the same shared folder.  The folder is the one the cluster
-names in ``spark.checkpoint.dir``.  Only a local-mode session without that
-setting gets a private folder, so that tests and laptops work out of the box.
+their lineage every round by writing the round's result to a fresh folder and
+reading it back (``materialize``), one Spark job per round.  Write jobs put
+their tables under the same shared folder: the one the cluster names in
+``spark.checkpoint.dir``.  Only a local-mode session without that setting gets
+a private folder, so that tests and laptops work out of the box.
 """
 
 from __future__ import annotations
