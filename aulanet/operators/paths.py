@@ -6,7 +6,7 @@ graph at once.  Level k holds the pairs (source, target) at distance k with
 frontier with the arcs, one aggregation summing ``sigma`` and anti-joins with
 the two previous levels: on an undirected graph a neighbour of a node at
 distance k is at distance k-1, k or k+1, so older levels need no check.
-Every level is checkpointed, so the plan never grows and a lost executor only
+Every level is written to the shared folder, so the plan never grows and a lost executor only
 repeats one level.  The driver holds just the level list.
 
 Eccentricity, closeness, components and user metrics are then plain
@@ -30,7 +30,7 @@ PAIR_KEY = ["graph_id", "source", "target"]
 class Traversal:
     """Result of a multi-source breadth-first search.
 
-    ``levels[k]`` is a checkpointed frame (graph_id, source, target, sigma) of
+    ``levels[k]`` is a written frame (graph_id, source, target, sigma) of
     the pairs at exactly k hops; ``arcs`` the loop-free arcs that were walked.
     """
 
