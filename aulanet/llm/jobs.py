@@ -7,7 +7,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from aulanet.llm.mixing import mix_sources
 from aulanet.llm.repeated_passages import remove_repeated_passages
+from aulanet.llm.url_rules import judge_urls
 
 
 def _table(spark: SparkSession, sf_dir: str, name: str) -> DataFrame:
@@ -19,3 +21,18 @@ def repeated_passages_job(spark: SparkSession, sf_dir: str) -> DataFrame:
     docs = _table(spark, sf_dir, "documents").select("doc_id", "text")
     cleaned = remove_repeated_passages(docs, single_spaced=True)
     return cleaned.select("doc_id", "n_words", "n_removed", F.sha2(F.coalesce("text", F.lit("")), 256).alias("kept_sha256"))
+
+
+#: Verdict, host and path of the standing URL rules.
+URL_RULES = [("block", "net", "/"), ("allow", "example.net", "/en/"), ("block", "example.com", "/de/"), ("allow", "org", "/fr/")]
+
+
+def url_verdicts_job(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Host, path, deciding rule and verdict for every page's URL; URLs that no rule fits are allowed."""
+    rules = spark.createDataFrame(URL_RULES, "verdict string, host string, path string")
+    return judge_urls(_table(spark, sf_dir, "pages"), rules)
+
+
+def source_mix_job(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How many words a mix of all sources, weighed 5, 2, 1 in turn, takes from each document."""
+    return mix_sources(_table(spark, sf_dir, "documents")).drop("finish")
