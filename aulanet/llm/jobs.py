@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aulanet.llm.mixing import mix_sources
+from aulanet.llm.packing import cut_documents, pack_pieces
 from aulanet.llm.repeated_passages import remove_repeated_passages
 from aulanet.llm.url_rules import judge_urls
 
@@ -36,3 +37,14 @@ def url_verdicts_job(spark: SparkSession, sf_dir: str) -> DataFrame:
 def source_mix_job(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How many words a mix of all sources, weighed 5, 2, 1 in turn, takes from each document."""
     return mix_sources(_table(spark, sf_dir, "documents")).drop("finish")
+
+
+def packed_sequences_job(spark: SparkSession, sf_dir: str, tokenizer: str | None = None) -> DataFrame:
+    """Where each piece of every document's tokens lies in training sequences of 1024 tokens.
+
+    ``tokenizer`` defaults to ``byte_bpe_50k.json`` in the folder named by TOKENIZER_DIR.
+    """
+    tokenizer = tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    pieces = cut_documents(_table(spark, sf_dir, "documents"), tokenizer).withColumn("ids_crc32", F.crc32("ids"))
+    packed = pack_pieces(pieces.select("doc_id", "start", "length", "ids_crc32", "doc_tokens"))
+    return packed.select("doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset")

@@ -144,7 +144,7 @@ def remove_repeated_passages(
             n_words.append(np.diff(words.splits))
             n_removed.append(np.bincount(words.row[gone], minlength=hi - lo))
         new = pa.chunked_array(out, pa.string()).combine_chunks() if out else pa.array([], pa.string())
-        new = pa.compute.if_else(docs.column(text).is_valid(), new, None)
+        new = pa.compute.if_else(docs.column(text).is_valid().combine_chunks(), new, None)
         docs = docs.set_column(docs.column_names.index(text), text, new).drop_columns(["_block"])
         counts = [np.concatenate([np.zeros(0, np.int64), *x]) for x in (n_words, n_removed)]
         return docs.append_column("n_words", pa.array(counts[0], pa.int64())).append_column("n_removed", pa.array(counts[1], pa.int64()))
