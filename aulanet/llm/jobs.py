@@ -7,7 +7,10 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from aulanet.llm.archives import new_archive_folder, read_archives, write_archives
+from aulanet.llm.fingerprints import fingerprint_documents
 from aulanet.llm.mixing import mix_sources
+from aulanet.llm.neighbours import nearest_neighbours
 from aulanet.llm.packing import cut_documents, pack_pieces
 from aulanet.llm.repeated_passages import remove_repeated_passages
 from aulanet.llm.url_rules import judge_urls
@@ -48,3 +51,22 @@ def packed_sequences_job(spark: SparkSession, sf_dir: str, tokenizer: str | None
     pieces = cut_documents(_table(spark, sf_dir, "documents"), tokenizer).withColumn("ids_crc32", F.crc32("ids"))
     packed = pack_pieces(pieces.select("doc_id", "start", "length", "ids_crc32", "doc_tokens"))
     return packed.select("doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset")
+
+
+def fingerprints_job(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document's fingerprint, compared with those of an edited text and of the next document."""
+    return fingerprint_documents(_table(spark, sf_dir, "documents"))
+
+
+def nearest_vectors_job(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The 20 nearest vectors by inner product for every twentieth vector, searched among all."""
+    vectors = _table(spark, sf_dir, "embeddings")
+    return nearest_neighbours(vectors, vectors.filter("vec_id % 20 = 0"), k=20)
+
+
+def page_archives_job(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Archives every page, reads the archives back, and reports each record's type and payload digest."""
+    pages = _table(spark, sf_dir, "pages")
+    records = read_archives(spark, write_archives(pages, new_archive_folder(spark)))
+    kind = pages.schema["page_id"].dataType
+    return records.select(F.col("record_id").cast(kind).alias("page_id"), "payload_bytes", "payload_digest", "record_type", F.col("refers_to").cast(kind).alias("refers_to"))
