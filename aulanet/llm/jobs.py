@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from aulanet.llm.archives import new_archive_folder, read_archives, write_archives
 from aulanet.llm.fingerprints import fingerprint_documents
 from aulanet.llm.mixing import mix_sources
+from aulanet.llm.near_duplicates import near_duplicates
 from aulanet.llm.neighbours import nearest_neighbours
 from aulanet.llm.packing import cut_documents, pack_pieces
 from aulanet.llm.repeated_passages import remove_repeated_passages
@@ -70,3 +71,8 @@ def page_archives_job(spark: SparkSession, sf_dir: str) -> DataFrame:
     records = read_archives(spark, write_archives(pages, new_archive_folder(spark)))
     kind = pages.schema["page_id"].dataType
     return records.select(F.col("record_id").cast(kind).alias("page_id"), "payload_bytes", "payload_digest", "record_type", F.col("refers_to").cast(kind).alias("refers_to"))
+
+
+def near_duplicates_job(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The class of near-duplicates that each document belongs to, named by its smallest id."""
+    return near_duplicates(_table(spark, sf_dir, "documents"))

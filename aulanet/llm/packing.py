@@ -25,13 +25,26 @@ from aulanet.session import materialize
 
 CAPACITY = 1024
 END_ID = 0
-MOST_KNOWN = 500_000
+MOST_KNOWN = 1_000_000
 PARTS = 256
 
 _DOUBLE_SPACE = re.compile(r"\s\s")
 _PIECE = re.compile(r" ?[^ \n]+|[ \n]")
 
 
+class _Numbered(dict):
+    """Numbers words in the order in which they are first looked up, and lists the new ones."""
+
+    def __init__(self):
+        super().__init__()
+        self.new: list[str] = []
+
+    def __missing__(self, word: str) -> int:
+        self[word] = number = len(self)
+        self.new.append(word)
+        return number
+
+
 class Encoder:
     """Token ids of texts.  Where no two white-space characters meet, a byte-level tokenizer never
     joins a word to what follows the space or line break after it, so words are encoded once each
@@ -42,33 +55,42 @@ class Encoder:
 
         self.tokenizer = Tokenizer.from_file(path)
         self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
+        self.line_break = self._whole("\n")
         self.forget()
 
     def forget(self) -> None:
-        self.known: dict[str, int] = {}
+        self.known = _Numbered()
         self.ids, self.ends = array("I"), array("Q", [0])
 
-    def _learn(self, pieces: list[str]) -> None:
-        for piece, found in zip(pieces, self.tokenizer.encode_batch_fast(pieces, add_special_tokens=False)):
-            self.known[piece] = len(self.ends) - 1
-            self.ids.extend(found.ids)
-            self.ends.append(len(self.ids))
+    def _whole(self, text: str) -> np.ndarray:
+        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, np.uint32)
+
+    def _learn(self) -> None:
+        """Encodes the new words, one to a line, up to 1,000 lines at once."""
+        new, self.known.new = self.known.new, []
+        for lo in range(0, len(new), 1000):
+            words = new[lo : lo + 1000]
+            ids = self._whole("\n".join(words))
+            ends = np.append(np.flatnonzero(ids == self.line_break[0]), len(ids))
+            if len(self.line_break) != 1 or len(ends) != len(words) or any(w[0] != " " and w[0].isspace() or w[1:2].isspace() or w[-1].isspace() for w in words):
+                found = [self._whole(w) for w in words]
+            else:
+                found = [ids[a:b] for a, b in zip([0, *(ends[:-1] + 1)], ends)]
+            self.ends.extend((len(self.ids) + np.cumsum([len(f) for f in found])).tolist())
+            self.ids.frombytes(np.concatenate(found).tobytes())
 
     def encode(self, texts: list[str]) -> Iterator[np.ndarray]:
         """Each text's ids, for texts that fit in memory together."""
         if len(self.known) > MOST_KNOWN:
             self.forget()
         whole = [bool(_DOUBLE_SPACE.search(t)) or any(s in t for s in self.special) for t in texts]
-        pieces = [[] if w else _PIECE.findall(t) for t, w in zip(texts, whole)]
-        new = {p for found in pieces for p in found if p not in self.known}
-        if new:
-            self._learn(list(new))
-        ids, ends = np.frombuffer(self.ids, np.uint32).copy() if len(self.ids) else np.zeros(0, np.uint32), np.array(self.ends, np.int64)
-        for text, w, found in zip(texts, whole, pieces):
-            if w:
-                yield np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, np.uint32)
+        numbers = [None if w else np.array(list(map(self.known.__getitem__, _PIECE.findall(t))), np.int64) for t, w in zip(texts, whole)]
+        self._learn()
+        ids, ends = np.array(self.ids, np.uint32), np.array(self.ends, np.int64)
+        for text, at in zip(texts, numbers):
+            if at is None:
+                yield self._whole(text)
                 continue
-            at = np.fromiter(map(self.known.__getitem__, found), np.int64, len(found))
             sizes = ends[at + 1] - ends[at]
             first = np.cumsum(sizes) - sizes
             yield ids[np.arange(sizes.sum()) + np.repeat(ends[at] - first, sizes)]
@@ -98,8 +120,8 @@ def cut_documents(docs: DataFrame, tokenizer: str, text: str = "text", key: str
     def cut(batches):
         encoder = _encoder(tokenizer)
         for batch in batches:
-            for lo in range(0, batch.num_rows, 256):
-                part = batch.slice(lo, 256)
+            for lo in range(0, batch.num_rows, 512):
+                part = batch.slice(lo, 512)
                 row, start, length, ids, total = [], [], [], [], []
                 for k, found in enumerate(encoder.encode([t or "" for t in part.column(1).to_pylist()])):
                     found = np.append(found, np.uint32(end_id)).astype("<u4")
