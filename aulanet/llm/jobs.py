@@ -13,6 +13,7 @@ from aulanet.llm.mixing import mix_sources
 from aulanet.llm.near_duplicates import near_duplicates
 from aulanet.llm.neighbours import nearest_neighbours
 from aulanet.llm.packing import cut_documents, pack_pieces
+from aulanet.llm.quality import judge_documents
 from aulanet.llm.repeated_passages import remove_repeated_passages
 from aulanet.llm.url_rules import judge_urls
 
@@ -76,3 +77,9 @@ def page_archives_job(spark: SparkSession, sf_dir: str) -> DataFrame:
 def near_duplicates_job(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The class of near-duplicates that each document belongs to, named by its smallest id."""
     return near_duplicates(_table(spark, sf_dir, "documents"))
+
+
+def quality_job(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's scores for junk and for abuse, and whether it is good enough to keep."""
+    docs = _table(spark, sf_dir, "documents").select("doc_id", "text")
+    return judge_documents(docs, _table(spark, sf_dir, "labels")).drop("text")
