@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from aulanet.llm.archives import new_archive_folder, read_archives, write_archives
 from aulanet.llm.fingerprints import fingerprint_documents
+from aulanet.llm.language_model import score_documents
 from aulanet.llm.mixing import mix_sources
 from aulanet.llm.near_duplicates import near_duplicates
 from aulanet.llm.neighbours import nearest_neighbours
@@ -44,17 +45,22 @@ def source_mix_job(spark: SparkSession, sf_dir: str) -> DataFrame:
     return mix_sources(_table(spark, sf_dir, "documents")).drop("finish")
 
 
-def packed_sequences_job(spark: SparkSession, sf_dir: str, tokenizer: str | None = None) -> DataFrame:
+def place_documents(docs: DataFrame, tokenizer: str | None = None) -> DataFrame:
     """Where each piece of every document's tokens lies in training sequences of 1024 tokens.
 
     ``tokenizer`` defaults to ``byte_bpe_50k.json`` in the folder named by TOKENIZER_DIR.
     """
     tokenizer = tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
-    pieces = cut_documents(_table(spark, sf_dir, "documents"), tokenizer).withColumn("ids_crc32", F.crc32("ids"))
+    pieces = cut_documents(docs, tokenizer).withColumn("ids_crc32", F.crc32("ids"))
     packed = pack_pieces(pieces.select("doc_id", "start", "length", "ids_crc32", "doc_tokens"))
     return packed.select("doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset")
 
 
+def packed_sequences_job(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The places of all documents' tokens in training sequences."""
+    return place_documents(_table(spark, sf_dir, "documents"))
+
+
 def fingerprints_job(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every document's fingerprint, compared with those of an edited text and of the next document."""
     return fingerprint_documents(_table(spark, sf_dir, "documents"))
@@ -83,3 +89,8 @@ def quality_job(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each document's scores for junk and for abuse, and whether it is good enough to keep."""
     docs = _table(spark, sf_dir, "documents").select("doc_id", "text")
     return judge_documents(docs, _table(spark, sf_dir, "labels")).drop("text")
+
+
+def language_scores_job(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's log10 probability; every fifth document, by a checksum of its id, is held out."""
+    return score_documents(_table(spark, sf_dir, "documents"), held_out="pmod(crc32(cast(doc_id as string)), 5) = 1")
