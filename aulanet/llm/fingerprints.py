@@ -33,11 +33,12 @@ FIRST_LEVEL = 2
 _SLICE = 1 << 19
 
 
-def _labels(symbols: np.ndarray) -> np.ndarray:
-    """Each symbol's label: where it first differs from its left neighbour, and its bit there."""
+def _labels(symbols: np.ndarray, edge: np.ndarray) -> np.ndarray:
+    """Each symbol's label: where it first differs from its left neighbour, and its bit there.
+    The first symbol of a text, marked in ``edge``, has its own opposite for a neighbour."""
     one, left = symbols.dtype.type(1), np.empty_like(symbols)
-    left[0] = ~symbols[0]
     left[1:] = symbols[:-1]
+    left[edge] = ~symbols[edge]
     differ = symbols ^ left
     lowest = differ & (~differ + one)
     return (np.bitwise_count(lowest - one) << 1 | ((symbols & lowest) != 0)).astype(np.uint8)
@@ -54,7 +55,7 @@ def _phrases(symbols: np.ndarray, text: np.ndarray) -> tuple[np.ndarray, np.ndar
         first = np.flatnonzero(new)
         runs = np.diff(np.append(first, len(symbols))).astype(np.uint64)
         symbols, text, edge = np.where(runs > 1, mix(symbols[first] + runs), symbols[first]), text[first], edge[first]
-    labels = _labels(_labels(_labels(symbols)))
+    labels = _labels(_labels(_labels(symbols, edge), edge), edge)
     start = edge
     start[1:-1] |= (labels[1:-1] < labels[:-2]) & (labels[1:-1] < labels[2:]) & ~edge[2:]
     first = np.flatnonzero(start)

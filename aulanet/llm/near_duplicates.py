@@ -10,7 +10,7 @@ Documents that agree in all registers of some band are candidates.  Exact copies
 represented by one document from the start.  Inside a band's bucket the documents are
 compared with a leader, not each with each, so a bucket of any size costs one comparison
 for each document.  Rounds with new leaders follow, for documents not yet in one class
-with the leader, until no round finds a link.  In small buckets, all such pairs are compared.
+with the leader, until no round finds a link.  In small buckets, all such pairs are compared once.
 The comparison is exact: links need the stated Jaccard similarity of the two sets.
 """
 
@@ -27,7 +27,7 @@ from aulanet.llm.words import RangeHash, Words, counted, mix, slices
 from aulanet.session import materialize
 
 BANDS, ROWS = 16, 4
-SMALL_BUCKET = 32
+SMALL_BUCKET = 16
 
 
 def shingles(words: Words, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -117,12 +117,15 @@ def _linked(pairs: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
 
 def _candidates(members: DataFrame, turn: int, small: int) -> DataFrame:
     """Pairs (a, b) of a bucket's documents that are of different classes: each document with the
-    bucket's leader of this turn, and in buckets of at most ``small`` documents each with each."""
-    leader = members.groupBy("bucket").agg(F.min(F.struct(F.xxhash64("id", "bucket", F.lit(turn)).alias("order"), "id", "class")).alias("leader"), F.count("*").alias("n"))
-    leader, _ = materialize(leader.filter("n > 1"), "leaders")
+    bucket's leader of this turn, and in turn 1, in buckets of at most ``small`` documents, each with
+    each.  These buckets are done then, as are buckets that are one class."""
+    leader = members.groupBy("bucket").agg(
+        F.min(F.struct(F.xxhash64("id", "bucket", F.lit(turn)).alias("order"), "id", "class")).alias("leader"), F.count("*").alias("n"), F.min("class").alias("least"), F.max("class").alias("most")
+    )
+    leader, _ = materialize(leader.filter((F.col("least") < F.col("most")) & (F.lit(turn < 2) | (F.col("n") > small))), "leaders")
     led = members.join(leader.select("bucket", "leader.id", "leader.class").toDF("bucket", "b", "other"), "bucket")
     pairs = led.filter("class <> other").select(F.col("id").alias("a"), "b")
-    if turn:
+    if turn == 1:
         few = members.join(leader.filter(F.col("n") <= small).select("bucket"), "bucket").select("bucket", "id", "class")
         each = few.join(few.toDF("bucket", "b", "other"), "bucket").filter("class <> other and id > b")
         pairs = pairs.union(each.select(F.col("id").alias("a"), "b"))
