@@ -10,9 +10,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Signed decimal integer, digits only: the accepted spelling of a numeric node id.
-_LONG_ID = r"^-?[0-9]+$"
+_LONG_ID = r"^-?[0-9]+\z"
 # Calendar date written exactly as yyyy-MM-dd.
-_ISO_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+_ISO_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 
 
 def _col(c) -> Column:

@@ -1,10 +1,7 @@
 """Cheaper estimates for very large courses.
 
-* ``approx_participants`` counts distinct participants per course with
-  HyperLogLog++ (``approx_count_distinct``) in one pass with map-side partial
-  aggregation, then recounts exactly only the courses whose estimate is small:
-  those are small by definition, so the exact distinct never touches the hot
-  course.
+* ``approx_participants`` counts distinct participants per course from one
+  theta sketch each, exact for small courses, with map-side partial aggregation.
 * ``sampled_betweenness`` runs the breadth-first search and Brandes' backward
   pass from a random sample of k source nodes per course and scales the
   dependencies by n / k (U. Brandes and C. Pich, "Centrality Estimation in
@@ -15,55 +12,47 @@
 
 Sources are picked by a seeded hash of (graph_id, node), so the sample is
 chosen inside the executors and is the same on every run with the same seed.
-Courses with at most ``min_exact`` nodes use every node and are exact.
+Courses with at most ``sources`` nodes use every node and are exact.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from aulanet.operators.betweenness import dependencies
 from aulanet.operators.graph import vertices
 from aulanet.operators.paths import connected_components, traverse
 
+SOURCES = 256
 
-def approx_participants(pairs: DataFrame, rsd: float = 0.01, exact_below: int = 1000) -> DataFrame:
+
+def approx_participants(pairs: DataFrame, log_size: int = 12) -> DataFrame:
     """(graph_id, participants_est) from (graph_id, participant) rows.
 
-    Courses whose HyperLogLog estimate is under ``exact_below`` are recounted
-    exactly; a 1% relative error cannot hide a course of 100 or fewer among them.
+    One sketch per course keeps up to 2**``log_size`` hashed participants.  It is exact up to
+    there and a few per cent off beyond.  A course without participants has 0.
     """
-    rows = pairs.filter(F.col("graph_id").isNotNull() & F.col("participant").isNotNull())
-    est = rows.groupBy("graph_id").agg(F.approx_count_distinct("participant", rsd).alias("est"))
-    small = est.filter(F.col("est") < exact_below).select("graph_id")
-    exact = (
-        rows.join(small, "graph_id", "left_semi")
-        .groupBy("graph_id")
-        .agg(F.count_distinct("participant").alias("exact"))
-    )
-    return est.join(exact, "graph_id", "left").select(
-        "graph_id", F.coalesce(F.col("exact"), F.col("est")).cast("bigint").alias("participants_est")
-    )
+    sketch = F.theta_sketch_agg("participant", log_size)
+    rows = pairs.filter(F.col("graph_id").isNotNull())
+    return rows.groupBy("graph_id").agg(F.coalesce(F.theta_sketch_estimate(sketch), F.lit(0)).cast("bigint").alias("participants_est"))
 
 
-def sample_sources(verts: DataFrame, fraction: float, seed: int = 42, min_exact: int = 64) -> DataFrame:
-    """(graph_id, node, n, k): sampled source nodes with their course size n and sample size k."""
+def sample_sources(verts: DataFrame, sources: int, seed: int = 42) -> DataFrame:
+    """(graph_id, node, n, k): up to ``sources`` nodes of each course with the lowest seeded hashes,
+    with the course's size n and sample size k.  Courses of at most that size are whole."""
     sizes = verts.groupBy("graph_id").agg(F.count(F.lit(1)).alias("n"))
-    bucket = F.pmod(F.xxhash64("graph_id", "node", F.lit(seed)), F.lit(1_000_000))
-    picked = verts.join(sizes, "graph_id").filter(
-        (F.col("n") <= min_exact) | (bucket < F.lit(int(fraction * 1_000_000)))
-    )
-    k = picked.groupBy("graph_id").agg(F.count(F.lit(1)).alias("k"))
-    return picked.join(k, "graph_id").select("graph_id", "node", "n", "k")
+    lowest = Window.partitionBy("graph_id").orderBy(F.xxhash64("graph_id", "node", F.lit(seed)), "node")
+    picked = verts.withColumn("place", F.row_number().over(lowest)).filter(F.col("place") <= sources)
+    return picked.join(sizes, "graph_id").select("graph_id", "node", "n", F.least("n", F.lit(sources)).alias("k"))
 
 
-def sampled_betweenness(simple: DataFrame, fraction: float = 0.25, seed: int = 42, min_exact: int = 64) -> DataFrame:
+def sampled_betweenness(simple: DataFrame, sources: int = SOURCES, seed: int = 42) -> DataFrame:
     """(graph_id, node, betweenness, sampled_sources): scaled betweenness estimate per node."""
     verts = vertices(simple)
-    sources = sample_sources(verts, fraction, seed, min_exact)
-    trav = traverse(simple, sources.select("graph_id", "node"))
-    scale = sources.select("graph_id", "n", "k").distinct()
+    sampled = sample_sources(verts, sources, seed)
+    trav = traverse(simple, sampled.select("graph_id", "node"))
+    scale = sampled.select("graph_id", "n", "k").distinct()
     dep = dependencies(trav).groupBy("graph_id", "node").agg(F.sum("delta").alias("dep"))
     return (
         verts.join(scale, "graph_id", "left")
@@ -77,7 +66,7 @@ def sampled_betweenness(simple: DataFrame, fraction: float = 0.25, seed: int = 4
     )
 
 
-def sampled_closeness(simple: DataFrame, fraction: float = 0.25, seed: int = 42, min_exact: int = 64) -> DataFrame:
+def sampled_closeness(simple: DataFrame, sources: int = SOURCES, seed: int = 42) -> DataFrame:
     """(graph_id, node, closeness, sampled_reached): closeness from distances to sampled nodes.
 
     A node's total distance is estimated as the mean distance to the sampled
@@ -85,8 +74,8 @@ def sampled_closeness(simple: DataFrame, fraction: float = 0.25, seed: int = 42,
     when the node reaches no sampled node other than itself.
     """
     verts = vertices(simple)
-    sources = sample_sources(verts, fraction, seed, min_exact)
-    trav = traverse(simple, sources.select("graph_id", "node"))
+    sampled = sample_sources(verts, sources, seed)
+    trav = traverse(simple, sampled.select("graph_id", "node"))
     trav.release()
     pairs = trav.pairs()
     per_node = (

@@ -69,6 +69,7 @@ def power_iteration(
     real = arcs.select("graph_id", "src", "dst", "weight", F.lit(False).alias("ident"))
     walk = pin(real.unionByName(identity).repartition(n_parts, "graph_id", "src"))
     combine = F.sum if norm == "sum" else F.max
+    scale = (lambda rank: F.lit(1.0)) if norm == "sum" else (lambda rank: F.greatest(F.lit(1.0), rank))
 
     def advance(active: DataFrame, steps: int) -> DataFrame:
         cur = active.select("graph_id", "node", "base", "rank")
@@ -88,7 +89,7 @@ def power_iteration(
             new_rank = F.col("base") + F.lit(damping) * F.coalesce(F.col("inflow"), F.lit(0.0))
             cur = agg.select(
                 "graph_id", "node", "base", new_rank.alias("rank"), *kept,
-                new_rank.alias(f"r{j}"), F.abs(new_rank - F.col("prev")).alias(f"d{j}"),
+                new_rank.alias(f"r{j}"), (F.abs(new_rank - F.col("prev")) / scale(new_rank)).alias(f"d{j}"),
             )
             kept += [f"r{j}", f"d{j}"]
         return cur
@@ -162,7 +163,7 @@ def power_iteration(
         if done_rounds > max_iter:
             raise RuntimeError(f"PageRank did not converge within {max_iter} rounds")
     walk.unpersist()
-    done = finished[0]
+    done = finished[0] if finished else finished_now  # a table without graphs ends in the first round
     for f in finished[1:]:
         done = done.unionByName(f)
     stats = done.groupBy("graph_id").agg(F.max("rounds").alias("rounds"), F.max("last_change").alias("last_change"))
@@ -211,7 +212,8 @@ def directed_pagerank(
 
     Fixed point of r(v) = p + (1 - p) * sum over edges u->v of r(u) / outdeg(u);
     parallel edges and loops count and a sink passes nothing on.  Iteration
-    starts at p and stops a graph once no rank moves by more than ``tol``.
+    starts at p and stops a graph once no rank moves by more than ``tol``, for ranks over 1
+    by more than that share of the rank.
     Returns (graph_id, node, raw_rank, rank): with ``rescale`` the rank is
     raw_rank scaled so a graph's ranks sum to its node count, else equal to it.
     """

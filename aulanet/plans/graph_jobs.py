@@ -301,12 +301,12 @@ def global_pagerank_job(spark, folder):
     return deg.join(ranks, ["graph_id", "node"]).select("node", "degree", "pagerank")
 
 
-def approx_betweenness_sampled_job(spark, folder, fraction: float = 0.25, seed: int = 42):
-    return approx.sampled_betweenness(simple(spark, folder), fraction=fraction, seed=seed)
+def approx_betweenness_sampled_job(spark, folder, sources: int = approx.SOURCES, seed: int = 42):
+    return approx.sampled_betweenness(simple(spark, folder), sources=sources, seed=seed)
 
 
-def approx_closeness_sampled_job(spark, folder, fraction: float = 0.25, seed: int = 42):
-    return approx.sampled_closeness(simple(spark, folder), fraction=fraction, seed=seed)
+def approx_closeness_sampled_job(spark, folder, sources: int = approx.SOURCES, seed: int = 42):
+    return approx.sampled_closeness(simple(spark, folder), sources=sources, seed=seed)
 
 
 # Reference SQL (DuckDB dialect) over the dataset tables, registered as views

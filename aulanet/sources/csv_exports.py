@@ -29,14 +29,14 @@ from aulanet.sources.tables import FLAT_SCHEMA, INTERACTION_COLUMNS
 _QUOTED = r' *+"(?:[^"]++|"")*+" *+'
 _BARE = r'[^",]*+'
 _FIELD = f"(?:{_QUOTED}|{_BARE})"
-_SPLITTABLE = f"^{_FIELD}(?:,{_FIELD})*$"
-_ELEVEN = "^" + ",".join([f"({_QUOTED}|{_BARE})"] * len(INTERACTION_COLUMNS)) + "$"
+_SPLITTABLE = f"^{_FIELD}(?:,{_FIELD})*\\z"
+_ELEVEN = "^" + ",".join([f"({_QUOTED}|{_BARE})"] * len(INTERACTION_COLUMNS)) + r"\z"
 _BOM = "\ufeff"
 
 
 def field_value(raw) -> F.Column:
     """The value of one field: quotes and surrounding spaces removed, doubled quotes made single."""
-    quoted = raw.rlike(f"^{_QUOTED}$")
+    quoted = raw.rlike(f"^{_QUOTED}\\z")
     inner = F.regexp_replace(F.regexp_replace(raw, r'^ *+"|" *+$', ""), '""', '"')
     return F.when(quoted, inner).otherwise(raw)
 
@@ -129,7 +129,7 @@ def file_lines(spark: SparkSession, folder: str) -> DataFrame:
 
 def lines_of_files(files: DataFrame) -> DataFrame:
     """(file_name, value) rows of whole file texts to numbered lines; a final newline ends the last line."""
-    body = F.regexp_replace(F.col("value"), "\n$", "")
+    body = F.regexp_replace(F.col("value"), r"\n\z", "")
     return files.select(
         "file_name", F.posexplode(F.split(body, "\n", -1)).alias("pos", "line")
     ).select("file_name", (F.col("pos") + 1).cast("bigint").alias("line_no"), "line")

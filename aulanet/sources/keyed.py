@@ -18,6 +18,7 @@ that produced it, which makes batch-by-batch merges restartable.
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -31,8 +32,9 @@ KEY = "idinteraccion"
 
 
 def clean_columns(raw: DataFrame, extra: tuple = ("ingest_seq",)) -> DataFrame:
-    """The eleven text columns cleaned (trim spaces; '' and 'null' are NULL), plus ``extra``."""
-    cols = [clean_text(c).alias(c) if c != KEY else F.col(KEY) for c in INTERACTION_COLUMNS]
+    """The eleven text columns cleaned (trim spaces; '' and 'null' are NULL), plus ``extra``.
+    The id only loses its spaces, so it is never NULL."""
+    cols = [clean_text(c).alias(c) if c != KEY else F.btrim(KEY, F.lit(" ")).alias(KEY) for c in INTERACTION_COLUMNS]
     return raw.select(*cols, *[F.col(c) for c in extra if c in raw.columns])
 
 
@@ -76,7 +78,7 @@ def pack_attributes(keyed: DataFrame, keys: dict = ATTRIBUTE_KEYS) -> DataFrame:
 
 def duplicate_report(log: DataFrame) -> DataFrame:
     """Ids written more than once in a raw log: writes, versions, course change, first and last seq."""
-    rows = log.select(KEY, "ingest_seq", clean_text("idcurso").alias("course"))
+    rows = log.select(F.btrim(KEY, F.lit(" ")).alias(KEY), "ingest_seq", clean_text("idcurso").alias("course"))
     course_values = F.count_distinct("course") + F.max(F.col("course").isNull().cast("int"))
     return (
         rows.groupBy(KEY)
@@ -114,7 +116,8 @@ class KeyedTable:
     folder and then appends one row (sequence, batch, path) to the commit log
     ``root/commits``.  Spark makes appended files visible only at job commit,
     so readers, who take the newest logged version, never see a version that
-    is half written.  Each version records the batch number that produced it
+    is half written.  A folder left by a write that was stopped is never logged and
+    never read, and the next attempt takes a new name.  Each version records the batch number that produced it
     (-1 for a full load).
     """
 
@@ -128,7 +131,9 @@ class KeyedTable:
         try:
             log = self.spark.read.schema(_COMMIT_SCHEMA).parquet(os.path.join(self.root, "commits"))
             rows = log.collect()
-        except AnalysisException:
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
             return []
         return sorted((r.seq, r.batch, r.path) for r in rows)
 
@@ -150,7 +155,7 @@ class KeyedTable:
         """Write ``rows`` as the next version, then log it as committed."""
         found = self.versions()
         seq = found[-1][0] + 1 if found else 1
-        path = os.path.join(self.root, f"v{seq:08d}-b{batch}")
+        path = os.path.join(self.root, f"v{seq:08d}-b{batch}-{uuid.uuid4().hex[:12]}")
         rows.select(*[f.name for f in self.schema.fields]).write.mode("errorifexists").parquet(path)
         entry = self.spark.createDataFrame([(seq, batch, path)], _COMMIT_SCHEMA)
         entry.coalesce(1).write.mode("append").parquet(os.path.join(self.root, "commits"))

@@ -34,7 +34,7 @@ DEGREE_SCHEMA = T.StructType(
 )
 
 
-def run_available(stream: DataFrame, apply, checkpoint: str, max_files: int | None = None) -> None:
+def run_available(stream: DataFrame, apply, checkpoint: str) -> None:
     """Run ``apply(batch, epoch)`` over everything available now, then stop."""
     query = (
         stream.writeStream.foreachBatch(apply)
@@ -46,12 +46,13 @@ def run_available(stream: DataFrame, apply, checkpoint: str, max_files: int | No
 
 
 def upsert_updates(table: KeyedTable):
-    """foreachBatch function: merge a micro-batch of correction rows into ``table``."""
+    """foreachBatch function: merge a micro-batch of correction rows into ``table``.
+
+    The latest write of an id wins, so a batch that is delivered again changes nothing,
+    and several streams can feed one table."""
 
     def apply(batch: DataFrame, epoch: int) -> None:
-        if epoch in table.applied_batches():
-            return
-        table.write(merge_updates(table.read(), batch), batch=epoch)
+        table.write(merge_updates(table.read(), batch))
 
     return apply
 
@@ -80,15 +81,13 @@ def ingest_export_stream(spark: SparkSession, landing: str, root: str) -> KeyedT
     table.create_if_absent()
 
     def apply(batch: DataFrame, epoch: int) -> None:
-        if epoch in table.applied_batches():
-            return
         tagged = csv_exports.classify_lines(csv_exports.lines_of_files(batch))
         tagged.cache()
         csv_exports.quarantined_lines(tagged).withColumn("epoch", F.lit(epoch)).write.mode("append").parquet(
             os.path.join(root, "quarantine")
         )
         fresh = tagged.filter(F.col("kind") == "valid").select(*INTERACTION_COLUMNS, "file_name", "line_no")
-        table.write(latest_by_position(table.read().unionByName(fresh)), batch=epoch)
+        table.write(latest_by_position(table.read().unionByName(fresh)))
         tagged.unpersist()
 
     stream = (
@@ -123,8 +122,6 @@ def degree_stream(spark: SparkSession, landing: str, schema, root: str) -> Keyed
     degrees.create_if_absent()
 
     def apply(batch: DataFrame, epoch: int) -> None:
-        if epoch in state.applied_batches():
-            return
         before = state.read()
         after = merge_updates(before, batch)
         after.cache()
@@ -138,8 +135,8 @@ def degree_stream(spark: SparkSession, landing: str, schema, root: str) -> Keyed
         rows = filter_addressed(flat_edges(after)).join(touched, "graph_id", "left_semi")
         fresh = simple_degrees(simple_graph(rows)).select("graph_id", "node", "degree")
         kept = degrees.read().join(touched, "graph_id", "left_anti")
-        degrees.write(kept.unionByName(fresh), batch=epoch)
-        state.write(after, batch=epoch)
+        degrees.write(kept.unionByName(fresh))
+        state.write(after)
         after.unpersist()
 
     stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(landing)
