@@ -130,7 +130,7 @@ def fingerprint_documents(docs: DataFrame, text: str = "text", key: str = "doc_i
     """
     kind = docs.schema[key].dataType
     docs = docs.select(F.col(key).alias("key"), F.coalesce(text, F.lit("")).alias("text"))
-    ordered = docs.repartitionByRange(block_count(docs), "key", "text").sortWithinPartitions("key", "text")
+    ordered = docs.repartitionByRange(block_count(docs), "key").sortWithinPartitions("key", "text")
     result = [T.StructField(n, t) for n, t in _RESULT]
     schema = T.StructType([T.StructField("key", kind), *result, T.StructField("part", T.IntegerType()), T.StructField("edge", T.StringType()), T.StructField("text", T.StringType())])
 
