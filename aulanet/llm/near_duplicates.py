@@ -8,17 +8,22 @@ Two documents agree in a register with the probability of their weighted similar
 
 Documents that agree in all registers of some band are candidates.  Exact copies are
 represented by one document from the start.  Inside a band's bucket the documents are
-compared with a leader, not each with each, so a bucket of any size costs one comparison
-for each document.  Rounds with new leaders follow, for documents not yet in one class
-with the leader, until no round finds a link.  In small buckets, all such pairs are compared once.
-The comparison is exact: links need the stated Jaccard similarity of the two sets.
+first compared with one leader, so that large groups of copies become one class at the cost
+of one comparison for each document.  Then documents still of different classes are compared
+with several leaders, which in a bucket of no more documents than that are all pairs.  Larger
+buckets get new leaders until a round finds no link.  A few bits of each register, and the
+sizes of the sets, tell most pairs that can't have the stated similarity.  The others' sets are
+compared whole: links need the stated Jaccard similarity.
 """
 
 from __future__ import annotations
 
+import math
+from functools import reduce
+
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -27,7 +32,8 @@ from aulanet.llm.words import RangeHash, Words, counted, mix, slices
 from aulanet.session import materialize
 
 BANDS, ROWS = 16, 4
-SMALL_BUCKET = 16
+LEADERS = 16
+MARK_BITS = 4
 
 
 def shingles(words: Words, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -65,8 +71,29 @@ def signatures(rows: int, row: np.ndarray, item: np.ndarray, weight: np.ndarray,
     return winner.reshape(rows, registers)
 
 
+def register_marks(found: np.ndarray) -> np.ndarray:
+    """``MARK_BITS`` bits of every register, for each row: first one bit of all registers, in 64-bit values, then the next."""
+    bits = mix(found)[:, None, :] >> np.arange(MARK_BITS, dtype=np.uint64)[:, None] & np.uint64(1)
+    padded = np.pad(bits.astype(np.uint8), ((0, 0), (0, 0), (0, -found.shape[1] % 64)))
+    return np.packbits(padded, axis=2).reshape(len(found), -1).view(np.int64)
+
+
+def most_unlike(registers: int, similarity: float) -> int:
+    """The largest number of registers in which the marks of a pair of this similarity may differ: four deviations over the mean."""
+    chance = (1 - similarity) * (1 - 0.5**MARK_BITS)
+    return math.ceil(registers * chance + 4 * math.sqrt(registers * chance * (1 - chance)))
+
+
+def _unlike(left: str, right: str, registers: int) -> Column:
+    """In how many registers the marks of two documents differ."""
+    words = -(-registers // 64)
+    differ = [[F.col(left)[k * words + w].bitwiseXOR(F.col(right)[k * words + w]) for k in range(MARK_BITS)] for w in range(words)]
+    return reduce(Column.__add__, [F.bit_count(reduce(Column.bitwiseOR, word)) for word in differ])
+
+
 def _sketches(docs: DataFrame, length: int, bands: int, rows: int) -> DataFrame:
-    """Rows (id, copy, bands): equal texts have equal ``copy``; ``bands`` is empty for texts without words."""
+    """Rows (id, copy, bands, marks, runs): equal texts have equal ``copy``; ``bands`` is empty for texts
+    without words; ``runs`` counts the distinct runs of words."""
 
     def sketch(batches):
         for batch in batches:
@@ -78,22 +105,24 @@ def _sketches(docs: DataFrame, length: int, bands: int, rows: int) -> DataFrame:
                 text = RangeHash(words.hashes()).of(words.splits[:-1], words.splits[1:])
                 copy = [f"{a:016x}{b:016x}" for a, b in zip(text.tolist(), (mix(found).sum(1, dtype=np.uint64) + np.diff(words.splits).astype(np.uint64)).tolist())]
                 ends = np.concatenate(([0], np.cumsum(some * bands))).astype(np.int32)
-                yield pa.RecordBatch.from_arrays([batch.column(0).slice(lo, hi - lo), pa.array(copy), pa.ListArray.from_arrays(ends, pa.array(band.view(np.int64)[np.repeat(some, bands)]))], ["id", "copy", "bands"])
+                flat = register_marks(found)
+                marks = pa.ListArray.from_arrays(np.arange(hi - lo + 1, dtype=np.int32) * flat.shape[1], pa.array(flat.ravel()))
+                yield pa.RecordBatch.from_arrays([batch.column(0).slice(lo, hi - lo), pa.array(copy), pa.ListArray.from_arrays(ends, pa.array(band.view(np.int64)[np.repeat(some, bands)])), marks, pa.array(np.bincount(row, minlength=hi - lo))], ["id", "copy", "bands", "marks", "runs"])
 
-    schema = T.StructType([T.StructField("id", docs.schema[0].dataType), T.StructField("copy", T.StringType()), T.StructField("bands", T.ArrayType(T.LongType()))])
+    schema = T.StructType([T.StructField("id", docs.schema[0].dataType), T.StructField("copy", T.StringType()), T.StructField("bands", T.ArrayType(T.LongType())), T.StructField("marks", T.ArrayType(T.LongType())), T.StructField("runs", T.LongType())])
     return docs.mapInArrow(sketch, schema)
 
 
 def _sets(docs: DataFrame, length: int) -> DataFrame:
-    """Rows (id, items): the ascending hashes of each document's distinct runs."""
+    """Rows (id, items): the ascending hashes of each document's distinct runs, of 32 bits to keep the sets small."""
 
     def items(batches):
         for batch in batches:
             for lo, hi, words in slices(batch.column(1)):
                 row, item, _ = shingles(words, length)
                 ends = np.searchsorted(row, np.arange(hi - lo + 1))
-                packed = item.astype("<u8")
-                yield pa.RecordBatch.from_arrays([batch.column(0).slice(lo, hi - lo), pa.array([packed[a:b].tobytes() for a, b in zip(ends, ends[1:])], pa.binary())], ["id", "items"])
+                packed = (item >> np.uint64(8)).astype("<u4")
+                yield pa.RecordBatch.from_arrays([batch.column(0).slice(lo, hi - lo), pa.array([np.unique(packed[a:b]).tobytes() for a, b in zip(ends, ends[1:])], pa.binary())], ["id", "items"])
 
     return docs.mapInArrow(items, T.StructType([T.StructField("id", docs.schema[0].dataType), T.StructField("items", T.BinaryType())]))
 
@@ -106,7 +135,7 @@ def _linked(pairs: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
         for batch in batches:
             near = []
             for left, right in zip(batch.column(2), batch.column(3)):
-                x, y = (np.frombuffer(s.as_buffer(), "<u8") for s in (left, right))
+                x, y = (np.frombuffer(s.as_buffer(), "<u4") for s in (left, right))
                 most = min(len(x), len(y))
                 common = len(np.intersect1d(x, y, assume_unique=True)) if most >= similarity * max(len(x), len(y)) else 0
                 near.append(common >= similarity * (len(x) + len(y) - common))
@@ -115,24 +144,24 @@ def _linked(pairs: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
     return both.select("a", "b", "left", "right").mapInArrow(compare, pairs.select("a", "b").schema)
 
 
-def _candidates(members: DataFrame, turn: int, small: int) -> DataFrame:
-    """Pairs (a, b) of a bucket's documents that are of different classes: each document with the
-    bucket's leader of this turn, and in turn 1, in buckets of at most ``small`` documents, each with
-    each.  These buckets are done then, as are buckets that are one class."""
-    leader = members.groupBy("bucket").agg(
-        F.min(F.struct(F.xxhash64("id", "bucket", F.lit(turn)).alias("order"), "id", "class")).alias("leader"), F.count("*").alias("n"), F.min("class").alias("least"), F.max("class").alias("most")
-    )
-    leader, _ = materialize(leader.filter((F.col("least") < F.col("most")) & (F.lit(turn < 2) | (F.col("n") > small))), "leaders")
-    led = members.join(leader.select("bucket", "leader.id", "leader.class").toDF("bucket", "b", "other"), "bucket")
-    pairs = led.filter("class <> other").select(F.col("id").alias("a"), "b")
-    if turn == 1:
-        few = members.join(leader.filter(F.col("n") <= small).select("bucket"), "bucket").select("bucket", "id", "class")
-        each = few.join(few.toDF("bucket", "b", "other"), "bucket").filter("class <> other and id > b")
-        pairs = pairs.union(each.select(F.col("id").alias("a"), "b"))
-    return pairs.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
-
-
-def near_duplicates(docs: DataFrame, text: str = "text", key: str = "doc_id", length: int = 5, similarity: float = 0.8, bands: int = BANDS, rows: int = ROWS, small: int = SMALL_BUCKET) -> DataFrame:
+def _open_buckets(members: DataFrame, more_than: int) -> DataFrame:
+    """The rows of buckets that hold several classes and more documents than stated."""
+    several = members.groupBy("bucket").agg(F.count("*").alias("n"), F.min("class").alias("least"), F.max("class").alias("most"))
+    return members.join(several.filter((F.col("least") < F.col("most")) & (F.col("n") > more_than)).select("bucket"), "bucket")
+
+
+def _candidates(members: DataFrame, turn: int, leaders: int, registers: int, similarity: float) -> DataFrame:
+    """Pairs (a, b) of documents of different classes that may have this similarity: each document with
+    the leaders of its buckets, which are others in every turn."""
+    order = Window.partitionBy("bucket").orderBy(F.xxhash64("id", "bucket", F.lit(turn)), "id")
+    first = members.withColumn("place", F.row_number().over(order)).filter(F.col("place") <= leaders)
+    first = first.select("bucket", F.col("id").alias("b"), F.col("class").alias("other"), F.col("marks").alias("others"), F.col("runs").alias("size"))
+    like = (F.least("runs", "size") >= similarity * F.greatest("runs", "size")) & (_unlike("marks", "others", registers) <= most_unlike(registers, similarity))
+    pairs = members.join(first, "bucket").filter((F.col("class") != F.col("other")) & like)
+    return pairs.select(F.greatest("id", "b").alias("a"), F.least("id", "b").alias("b")).distinct()
+
+
+def near_duplicates(docs: DataFrame, text: str = "text", key: str = "doc_id", length: int = 5, similarity: float = 0.8, bands: int = BANDS, rows: int = ROWS, leaders: int = LEADERS) -> DataFrame:
     """Rows (key, class_id): documents linked by near-duplicates, directly or over others, share a class.
 
     A class is named by its smallest key.  Texts with equal words are copies, null and empty texts
@@ -141,22 +170,26 @@ def near_duplicates(docs: DataFrame, text: str = "text", key: str = "doc_id", le
     """
     docs = docs.select(F.col(key).alias("id"), F.col(text).alias("text")).filter("id is not null")
     sketches, _ = materialize(_sketches(docs, length, bands, rows), "sketches")
-    single, _ = materialize(sketches.groupBy("copy").agg(F.min("id").alias("id"), F.max("bands").alias("bands")), "distinct-texts")
+    single, _ = materialize(sketches.groupBy("copy").agg(F.min(F.struct("id", "bands", "marks", "runs")).alias("first")).select("copy", "first.*"), "distinct-texts")
     buckets = single.select("id", F.posexplode("bands").alias("band", "hash")).select("id", F.xxhash64("band", "hash").alias("bucket"))
     shared = buckets.groupBy("bucket").agg(F.count("*").alias("n")).filter("n > 1").select("bucket")
-    buckets, _ = materialize(buckets.join(shared, "bucket"), "buckets")
-    sets, _ = materialize(_sets(docs.join(buckets.select("id").distinct(), "id", "left_semi"), length), "word-runs")
+    members, _ = materialize(buckets.join(shared, "bucket").join(single.select("id", "marks", "runs"), "id").withColumn("class", F.col("id")), "buckets")
+    sets, _ = materialize(_sets(docs.join(members.select("id").distinct(), "id", "left_semi"), length), "word-runs")
     links, classes, turn = None, None, 0
     while True:
-        members = buckets.withColumn("class", F.col("id"))
-        if classes is not None:
-            members = buckets.join(classes, F.col("id") == F.col("node"), "left").select("id", "bucket", F.coalesce("component", "id").alias("class"))
-        found, seen = materialize(_linked(_candidates(members, turn, small), sets, similarity), "links", n=F.count(F.lit(1)))
+        several = leaders if turn else 1
+        pairs = _candidates(members, turn, several, bands * rows, similarity)
+        found, seen = materialize(_linked(pairs, sets, similarity), "links", n=F.count(F.lit(1)))
         if seen["n"]:
             links = found if links is None else links.union(found)
             classes, _ = materialize(connected_components(links), "classes")
+            named = members.drop("class").join(classes, F.col("id") == F.col("node"), "left")
+            members = named.select("id", "bucket", "marks", "runs", F.coalesce("component", "id").alias("class"))
         elif turn:
             break
+        members, left = materialize(_open_buckets(members, several + 1), "open-buckets", n=F.count(F.lit(1)))
+        if not left["n"]:
+            break
         turn += 1
     if classes is not None:
         single = single.join(classes, F.col("id") == F.col("node"), "left").select("copy", F.coalesce("component", "id").alias("class_id"))
