@@ -76,16 +76,20 @@ def stream_merge_interaction_updates_job(spark, folder):
 
 
 def ingest_export_stream(spark: SparkSession, landing: str, root: str) -> KeyedTable:
-    """Stream export files from ``landing``: quarantine bad lines, upsert valid rows, restartably."""
+    """Stream export files from ``landing``: quarantine bad lines, upsert valid rows, restartably.
+
+    A batch delivered again adds only the bad lines that its first delivery didn't store."""
+    quarantine = os.path.join(root, "quarantine")
     table = KeyedTable(spark, os.path.join(root, "table"), schema=EXPORT_TABLE_SCHEMA)
     table.create_if_absent()
 
     def apply(batch: DataFrame, epoch: int) -> None:
         tagged = csv_exports.classify_lines(csv_exports.lines_of_files(batch))
         tagged.cache()
-        csv_exports.quarantined_lines(tagged).withColumn("epoch", F.lit(epoch)).write.mode("append").parquet(
-            os.path.join(root, "quarantine")
-        )
+        bad = csv_exports.quarantined_lines(tagged).withColumn("epoch", F.lit(epoch))
+        bad.limit(0).write.mode("append").parquet(quarantine)
+        stored = spark.read.schema(bad.schema).parquet(quarantine).filter(F.col("epoch") == epoch)
+        bad.join(stored, ["file_name", "line_no"], "left_anti").select(*bad.columns).write.mode("append").parquet(quarantine)
         fresh = tagged.filter(F.col("kind") == "valid").select(*INTERACTION_COLUMNS, "file_name", "line_no")
         table.write(latest_by_position(table.read().unionByName(fresh)))
         tagged.unpersist()

@@ -8,6 +8,7 @@ import pytest
 from aulanet.plans import ingest_jobs as I
 from aulanet.sources import csv_exports as C
 from aulanet.sources.tables import INTERACTION_COLUMNS
+from aulanet.streaming.jobs import ingest_export_stream
 
 
 def split_fields(line):
@@ -116,6 +117,20 @@ def test_ingest_small(spark, lines, tmp_path):
         ("a.csv", 5, "malformed"), ("a.csv", 6, "wrong_fields"), ("b.csv", 3, "malformed"), ("b.csv", 4, "wrong_fields")]
 
 
+def test_replayed_stream_batch_quarantines_once(spark, lines, tmp_path):
+    landing, root = str(tmp_path / "landing"), tmp_path / "stream"
+    C.write_export_files(lines, landing)
+    ingest_export_stream(spark, landing, str(root))
+    stored = lambda: sorted(map(tuple, spark.read.parquet(str(root / "quarantine")).collect()))
+    before = stored()
+    last = max(int(f.name) for f in (root / "checkpoint" / "commits").iterdir() if f.name.isdigit())
+    for name in (str(last), f".{last}.crc"):  # as if the stream had stopped before it noted the batch as done
+        (root / "checkpoint" / "commits" / name).unlink(missing_ok=True)
+    table = ingest_export_stream(spark, landing, str(root))
+    assert len(before) == 4 and stored() == before
+    assert {r.idinteraccion for r in table.read().collect()} == set(expected_from(LINES)[1])
+
+
 @pytest.mark.parametrize("sample", ["sf0.01", "odd"])
 def test_sample_exports(spark, data_dir, sample):
     folder = os.path.join(data_dir, sample)
