@@ -9,7 +9,7 @@ that parsing would lose.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from aulanet.functions.text import is_long_id, long_id
@@ -23,10 +23,12 @@ def extract_edges(
     course_key: str = COURSE_KEY,
     sender_key: str = SENDER_KEY,
     recipient_key: str = RECIPIENT_KEY,
+    also: tuple[Column, ...] = (),
 ) -> DataFrame:
     """(graph_id, edge_id, src, dst) for records with a non-empty course and sender.
 
     An absent recipient key reads as '' (no recipient).  Values are exact text.
+    ``also`` names further columns of the records to carry along.
     """
     attrs = F.col("atributos")
     edges = records.select(
@@ -34,6 +36,7 @@ def extract_edges(
         F.col("idinteraccion").alias("edge_id"),
         attrs.getItem(sender_key).alias("src"),
         F.coalesce(attrs.getItem(recipient_key), F.lit("")).alias("dst"),
+        *also,
     )
     return edges.filter(
         F.col("graph_id").isNotNull()

@@ -38,7 +38,6 @@ def power_iteration(
     arcs: DataFrame,
     damping: float,
     tol: float | None = 1e-5,
-    max_iter: int = 200,
     rounds: int | None = None,
     norm: str = "sum",
     block: int = 4,
@@ -49,8 +48,9 @@ def power_iteration(
     arcs:  (graph_id, src, dst, weight).
     With ``rounds`` set, exactly that many rounds run for every graph.  Otherwise a
     graph stops after the first round whose change (``norm`` 'sum' for the total
-    absolute change, 'max' for the largest) is at most ``tol``; reaching
-    ``max_iter`` first raises.
+    absolute change, 'max' for the largest) is at most ``tol``.  Changes shrink
+    by ``damping`` a round, so with a damping below 1 and a positive ``tol`` every
+    graph stops; other values raise.
 
     Every node also has an identity arc to itself, so one aggregation per round
     yields both the new rank (from the real arcs) and the node's previous rank
@@ -60,6 +60,8 @@ def power_iteration(
     that met it in round j keeps exactly its round-j ranks -- then advances the
     others by one block, and writes both to the shared folder.
     """
+    if rounds is None and not (0 <= damping < 1 and tol > 0):
+        raise ValueError("stopping by tolerance needs a damping from 0 to below 1 and a positive tolerance")
     spark = nodes.sparkSession
     n_parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     identity = nodes.select(
@@ -160,8 +162,6 @@ def power_iteration(
             break
         done_rounds += block
         prev_steps = block
-        if done_rounds > max_iter:
-            raise RuntimeError(f"PageRank did not converge within {max_iter} rounds")
     walk.unpersist()
     done = finished[0] if finished else finished_now  # a table without graphs ends in the first round
     for f in finished[1:]:
@@ -174,7 +174,6 @@ def undirected_pagerank(
     edges: DataFrame,
     damping: float = 0.85,
     tol: float | None = 1e-5,
-    max_iter: int = 200,
     rounds: int | None = None,
 ) -> RankResult:
     """Random-surfer probabilities on undirected (graph_id, node_a, node_b) edges.
@@ -197,7 +196,7 @@ def undirected_pagerank(
         (F.lit(1.0 - damping) / F.col("n")).alias("base"),
         (F.lit(1.0) / F.col("n")).alias("init"),
     )
-    res = power_iteration(nodes, weighted, damping, tol=tol, max_iter=max_iter, rounds=rounds, norm="sum")
+    res = power_iteration(nodes, weighted, damping, tol=tol, rounds=rounds, norm="sum")
     return RankResult(res.ranks.withColumnRenamed("rank", "pagerank"), res.stats)
 
 
@@ -205,7 +204,6 @@ def directed_pagerank(
     directed: DataFrame,
     reset_prob: float = 0.15,
     tol: float = 1e-9,
-    max_iter: int = 500,
     rescale: bool = False,
 ) -> DataFrame:
     """Ranks on a directed multigraph (graph_id, src_id, dst_id).
@@ -227,7 +225,7 @@ def directed_pagerank(
     ends = F.explode(F.array(F.col("src_id"), F.col("dst_id"))).alias("node")
     verts = directed.select("graph_id", ends).distinct()
     nodes = verts.select("graph_id", "node", F.lit(reset_prob).alias("base"), F.lit(reset_prob).alias("init"))
-    res = power_iteration(nodes, weighted, 1.0 - reset_prob, tol=tol, max_iter=max_iter, norm="max")
+    res = power_iteration(nodes, weighted, 1.0 - reset_prob, tol=tol, norm="max")
     ranks = res.ranks.withColumnRenamed("rank", "raw_rank")
     if not rescale:
         return ranks.withColumn("rank", F.col("raw_rank"))

@@ -210,12 +210,9 @@ def density_report(records: DataFrame) -> DataFrame:
     Density is non-loop edges over n(n-1)/2 possible pairs (NULL for a single
     node).  A low density with a low reply share marks a broadcast-only course.
     """
-    rows = filter_addressed(extract_edges(records))
-    kinds = records.select(
-        F.col("idinteraccion").alias("edge_id"),
-        F.lower(F.btrim(F.col("atributos").getItem("tipo_interaccion"), F.lit(" "))).alias("kind"),
-    )
-    share = rows.join(kinds, "edge_id", "left").groupBy("graph_id").agg(
+    kind = F.lower(F.btrim(F.col("atributos").getItem("tipo_interaccion"), F.lit(" "))).alias("kind")
+    rows = filter_addressed(extract_edges(records, also=(kind,)))
+    share = rows.groupBy("graph_id").agg(
         (F.count(F.when(F.col("kind") == "respuesta", 1)) / F.count(F.lit(1))).alias("reply_share")
     )
     graph = simple_graph(rows)

@@ -162,3 +162,8 @@ def test_simple_degree_law(simple):
     loops = {g: sum(1 for s, d in set(tuple(sorted(p)) for p in ps) if s == d) for g, ps in EDGES.items()}
     edges_n = {g: len(set(tuple(sorted(p)) for p in ps)) for g, ps in EDGES.items()}
     assert {r.graph_id: r.d for r in deg} == {g: 2 * edges_n[g] - loops[g] for g in EDGES}
+
+
+def test_pagerank_refuses_a_damping_that_never_stops(simple):
+    with pytest.raises(ValueError):
+        undirected_pagerank(simple, damping=1.0)
