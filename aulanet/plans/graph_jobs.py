@@ -37,6 +37,7 @@ from aulanet.operators.paths import (
     hop_distribution,
     hops_from_sources,
     path_summary,
+    traverse,
 )
 from aulanet.operators.ranking import join_vertices, top_nodes
 from aulanet.operators.triangles import triangle_counts
@@ -252,12 +253,13 @@ def single_course_multigraph_report_job(spark, folder, course: str = "1"):
     course_edges = addressed(spark, folder).filter(F.col("graph_id") == F.lit(course))
     multi = multigraph(course_edges)
     graph, _ = materialize(simple_graph(course_edges).select("graph_id", "node_a", "node_b"), "simple-graph")
-    pairs = all_pairs_hops(graph)
+    search = traverse(graph)
+    pairs = search.pairs()
     summary = closeness_columns(path_summary(pairs)).select("graph_id", "node", "eccentricity", "closeness")
     custom = closeness_metric(pairs).select("graph_id", "node", "custom_closeness")
     deg = undirected_degrees(multi)
     ranks = undirected_pagerank(multi).ranks
-    btw = betweenness(graph)
+    btw = betweenness(graph, search)
     counts = node_counts(vertices(graph))
     out = (
         deg.join(counts, "graph_id")
