@@ -10,10 +10,14 @@ Documents that agree in all registers of some band are candidates.  Exact copies
 represented by one document from the start.  Inside a band's bucket the documents are
 first compared with one leader, so that large groups of copies become one class at the cost
 of one comparison for each document.  Then documents still of different classes are compared
-with several leaders, which in a bucket of no more documents than that are all pairs.  Larger
-buckets get new leaders until a round finds no link.  A few bits of each register, and the
-sizes of the sets, tell most pairs that can't have the stated similarity.  The others' sets are
-compared whole: links need the stated Jaccard similarity.
+with several leaders, which in a bucket of no more documents than that are all pairs.  A few
+bits of each register, and the sizes of the sets, tell most pairs that can't have the stated
+similarity.  The others' sets are compared whole: links need the stated Jaccard similarity.
+
+Documents of larger buckets that still hold several classes are joined on their rarest runs.
+If the runs of all sets are put in one order, two sets of the stated similarity have their
+first common run near the start of both, so no such pair is left out.  With rare runs first, few
+others meet.
 """
 
 from __future__ import annotations
@@ -27,6 +31,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from aulanet.llm.blocks import block_count, in_blocks, with_totals
 from aulanet.llm.components import connected_components
 from aulanet.llm.words import RangeHash, Words, counted, mix, slices
 from aulanet.session import materialize
@@ -161,6 +166,54 @@ def _candidates(members: DataFrame, turn: int, leaders: int, registers: int, sim
     return pairs.select(F.greatest("id", "b").alias("a"), F.least("id", "b").alias("b")).distinct()
 
 
+def _least(share: float, size: np.ndarray) -> np.ndarray:
+    """The smallest whole number that is at least this share of ``size``."""
+    return np.ceil(share * size - 1e-9).astype(np.int64)
+
+
+def _rare_runs(sets: DataFrame, similarity: float) -> DataFrame:
+    """Rows (id, class, size, item, place) from rows (id, class, items): the runs at the start of each set, rarest
+    first, without those that no other set has.  Two sets of this similarity have their first common run there."""
+    blocked = in_blocks(sets, block_count(sets, "items"), "id")
+
+    def count(table: pa.Table) -> pa.Table:
+        item, n = counted(np.frombuffer(b"".join(table.column("items").to_pylist()), "<u4"))
+        return pa.table({"_block": np.full(len(item), table.column("_block")[0].as_py(), np.int32), "key": item.astype(np.int64), "n": n.astype(np.int64)})
+
+    def rarest(table: pa.Table, shared: pa.Table) -> pa.Table:
+        keys, totals = np.append(shared.column("key").to_numpy(), -1), np.append(shared.column("total").to_numpy(), 1)
+        order, items = np.argsort(keys), table.column("items").to_pylist()
+        keys, totals = keys[order], totals[order]
+        size, item = np.array([len(x) // 4 for x in items], np.int64), np.frombuffer(b"".join(items), "<u4").astype(np.int64)
+        row, at = np.repeat(np.arange(len(size)), size), np.searchsorted(keys, item, "right") - 1
+        total = np.where(keys[at] == item, totals[at], 1)
+        order = np.lexsort((total, row))  # equally rare runs stay in the order of their hashes
+        place = np.arange(len(item)) - (np.cumsum(size) - size)[row]
+        first = (total[order] > 1) & (place <= (size - _least(similarity, size))[row])
+        own = table.select(["id", "class"]).take(pa.array(row[first]))
+        return own.append_column("size", pa.array(size[row[first]])).append_column("item", pa.array(item[order[first]])).append_column("place", pa.array(place[first]))
+
+    shared = with_totals(blocked.groupBy("_block").applyInArrow(count, "_block int, key long, n long")).filter("total > 1").select("_block", "key", "total")
+    schema = T.StructType([*sets.select("id", "class").schema.fields, *(T.StructField(c, T.LongType()) for c in ("size", "item", "place"))])
+    return blocked.groupBy("_block").cogroup(shared.groupBy("_block")).applyInArrow(rarest, schema)
+
+
+def _sharing(runs: DataFrame, similarity: float) -> DataFrame:
+    """Pairs (a, b) of different classes that share a rare run, early enough in both sets to have this similarity.
+
+    One class can hold most documents with a run.  Its documents meet only those of other classes."""
+    common = 2 * similarity / (1 + similarity)  # the least share of the smaller set that both have
+    main = runs.groupBy("item", "class").agg(F.count("*").alias("n")).groupBy("item").agg(F.max(F.struct("n", "class"))["class"].alias("main"), F.count("*").alias("classes"))
+    runs = runs.join(main.filter("classes > 1").select("item", "main"), "item").withColumn("in_main", F.col("class") == F.col("main"))
+    meets = F.when(F.col("in_main"), F.array(F.lit(False))).otherwise(F.array(F.lit(False), F.lit(True)))
+    small = runs.filter(F.col("place") <= F.col("size") - F.ceil(common * F.col("size") - 1e-9)).select("item", F.explode(meets).alias("in_main"), "id", "class", "size", "place")
+    large = runs.select("item", "in_main", F.col("id").alias("b"), F.col("class").alias("other"), F.col("size").alias("most"), F.col("place").alias("at"))
+    rest = F.least(F.col("size") - F.col("place"), F.col("most") - F.col("at"))
+    near = (F.col("size") <= F.col("most")) & (F.col("size") >= similarity * F.col("most") - 1e-9) & (rest >= common / 2 * (F.col("size") + F.col("most")) - 1e-9)
+    pairs = small.join(large, ["item", "in_main"]).filter((F.col("class") != F.col("other")) & near)
+    return pairs.select(F.greatest("id", "b").alias("a"), F.least("id", "b").alias("b")).distinct()
+
+
 def near_duplicates(docs: DataFrame, text: str = "text", key: str = "doc_id", length: int = 5, similarity: float = 0.8, bands: int = BANDS, rows: int = ROWS, leaders: int = LEADERS) -> DataFrame:
     """Rows (key, class_id): documents linked by near-duplicates, directly or over others, share a class.
 
@@ -175,22 +228,25 @@ def near_duplicates(docs: DataFrame, text: str = "text", key: str = "doc_id", le
     shared = buckets.groupBy("bucket").agg(F.count("*").alias("n")).filter("n > 1").select("bucket")
     members, _ = materialize(buckets.join(shared, "bucket").join(single.select("id", "marks", "runs"), "id").withColumn("class", F.col("id")), "buckets")
     sets, _ = materialize(_sets(docs.join(members.select("id").distinct(), "id", "left_semi"), length), "word-runs")
-    links, classes, turn = None, None, 0
-    while True:
-        several = leaders if turn else 1
-        pairs = _candidates(members, turn, several, bands * rows, similarity)
+    links, classes = None, None
+    for turn, several in enumerate((1, leaders, None)):
+        if several:
+            pairs = _candidates(members, turn, several, bands * rows, similarity)
+        else:
+            runs, _ = materialize(_rare_runs(members.select("id", "class").distinct().join(sets, "id"), similarity), "rare-runs")
+            pairs = _sharing(runs, similarity)
         found, seen = materialize(_linked(pairs, sets, similarity), "links", n=F.count(F.lit(1)))
         if seen["n"]:
             links = found if links is None else links.union(found)
             classes, _ = materialize(connected_components(links), "classes")
+        if not several:
+            break
+        if seen["n"]:
             named = members.drop("class").join(classes, F.col("id") == F.col("node"), "left")
             members = named.select("id", "bucket", "marks", "runs", F.coalesce("component", "id").alias("class"))
-        elif turn:
-            break
         members, left = materialize(_open_buckets(members, several + 1), "open-buckets", n=F.count(F.lit(1)))
         if not left["n"]:
             break
-        turn += 1
     if classes is not None:
         single = single.join(classes, F.col("id") == F.col("node"), "left").select("copy", F.coalesce("component", "id").alias("class_id"))
     else:

@@ -75,6 +75,14 @@ def test_near_duplicates(docs, texts):
     assert {r.doc_id: r.class_id for r in near_duplicates(docs).collect()} == own
 
 
+def test_near_duplicates_that_meet_only_in_large_groups(spark):
+    """300 invented texts share a passage.  Only two have so few words of their own that they are near-duplicates."""
+    passage = [f"shared{k}" for k in range(200)]
+    rows = [(k, " ".join(passage + [f"own{k}x{j}" for j in range(16 if k in (120, 250) else 60)])) for k in range(300)]
+    found = near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"), leaders=2).collect()
+    assert {r.doc_id: r.class_id for r in found} == {k: 120 if k == 250 else k for k in range(300)}
+
+
 def test_language_scores(docs, texts):
     tokens = {k: [w.encode().lower() for w in words_of(t)] + [None] for k, t in texts.items()}
     counts = Counter(w for k, t in tokens.items() if k % 3 for w in t)
