@@ -1,10 +1,10 @@
 """Classes of near-duplicate documents, by ProbMinHash, banding and verification.
 
-A document is the set of its runs of five words, each weighed by how often it occurs.
-ProbMinHash lets every run arrive at random times, the more often the more it weighs, and
-at a random register each time.  A register keeps its first arrival.  Runs whose next
-arrival comes after the last register was filled are done, which ends most of them early.
-Two documents agree in a register with the probability of their weighted similarity.
+A document is the set of its runs of five words.  ProbMinHash lets every run arrive at random
+times, the more often the more it weighs, and at a random register each time.  A register keeps
+its first arrival.  Runs whose next arrival comes after the last register was filled are done,
+which ends most of them early.  All runs weigh the same, however often they occur, so two
+documents agree in a register with the probability of their Jaccard similarity.
 
 Documents that agree in all registers of some band are candidates.  Exact copies are
 represented by one document from the start.  Inside a band's bucket the documents are
@@ -103,8 +103,8 @@ def _sketches(docs: DataFrame, length: int, bands: int, rows: int) -> DataFrame:
     def sketch(batches):
         for batch in batches:
             for lo, hi, words in slices(batch.column(1), slice_bytes=1 << 21):
-                row, item, times = shingles(words, length)
-                found = signatures(hi - lo, row, item, 1.0 + np.log(times), bands * rows)
+                row, item, _ = shingles(words, length)
+                found = signatures(hi - lo, row, item, np.ones(len(item)), bands * rows)
                 band = mix(found.reshape(-1, rows) + np.arange(rows, dtype=np.uint64) * np.uint64(1 << 40)).sum(1, dtype=np.uint64)
                 some = np.diff(words.splits) > 0
                 text = RangeHash(words.hashes()).of(words.splits[:-1], words.splits[1:])

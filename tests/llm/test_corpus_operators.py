@@ -83,6 +83,16 @@ def test_near_duplicates_that_meet_only_in_large_groups(spark):
     assert {r.doc_id: r.class_id for r in found} == {k: 120 if k == 250 else k for k in range(300)}
 
 
+def test_near_duplicates_with_unequal_repeats(spark):
+    """Pairs of invented texts with a similarity of 0.83; one text of each has half of the shared words 30 times."""
+    rows = []
+    for k in range(60):
+        line, rest = [f"a{k}x{j}" for j in range(60)], [f"b{k}x{j}" for j in range(60)]
+        rows += [(2 * k, " ".join(line + rest + [f"c{k}x{j}" for j in range(10)])), (2 * k + 1, " ".join(line * 30 + rest + [f"d{k}x{j}" for j in range(10)]))]
+    found = near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.doc_id: r.class_id for r in found} == {k: k - k % 2 for k in range(120)}
+
+
 def test_language_scores(docs, texts):
     tokens = {k: [w.encode().lower() for w in words_of(t)] + [None] for k, t in texts.items()}
     counts = Counter(w for k, t in tokens.items() if k % 3 for w in t)
