@@ -43,6 +43,8 @@ _MARKS[[c for c in range(33, 127) if not chr(c).isalnum() and chr(c) not in ".,;
 #: Votes for junk: a signal's name and the value from which it speaks.
 JUNK = {"shouting": 0.6, "symbols": 0.06, "loose_symbols": 0.08, "trailing_symbols": 0.1, "repetition": 0.6, "echo": 0.3}
 ABUSE = ("word", "stem", "several")
+#: Signals that say nothing of a text of a few words: a name in capitals or a word said twice is no junk there.
+NEED_LENGTH = [list(JUNK).index(name) for name in ("shouting", "repetition", "echo")]
 
 
 def signals(words: Words) -> np.ndarray:
@@ -60,7 +62,7 @@ def signals(words: Words) -> np.ndarray:
     upper, marks = total(_UPPER), total(_MARKS)
     some = np.maximum(n, 1)
     shares = np.column_stack((upper / np.maximum(upper + total(_LOWER), 1), marks / np.maximum(np.diff(words.offsets), 1), loose / some, trailing / some, 1 - distinct / some, echo / some))
-    shares[n < 8] = 0  # too short to tell
+    shares[np.ix_(n < 8, NEED_LENGTH)] = 0  # too short to tell
     return shares
 
 

@@ -223,6 +223,18 @@ def test_quality_learns_from_weak_labels(spark):
     assert label_model({0: 900, 3: 100}, 2)[3] > 0.9
 
 
+def test_short_junk_is_found(spark):
+    """Invented texts; every ninth is made-up junk, full of symbols, and half of all have only three words."""
+    rnd = random.Random(4)
+    rows = []
+    for k in range(900):
+        words = [rnd.choice("abcdefgh") + rnd.choice("aeiou") + rnd.choice("lmnrst") * 2 for _ in range(60 if k % 2 else 3)]
+        rows.append((k, " ".join(w + "*#" if k % 9 == 0 else w for w in words)))
+    rows += [(900, "NATO"), (901, "bye bye")]
+    kept = {r.doc_id: r.keep for r in judge_documents(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert kept == {k: k % 9 > 0 or k == 900 for k in range(902)}
+
+
 def test_empty_tables(docs):
     none = docs.limit(0)
     for frame in (remove_repeated_passages(none), near_duplicates(none), mix_sources(none), fingerprint_documents(none), judge_documents(none), score_documents(none, "true")):
