@@ -27,9 +27,12 @@ def good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def distinct_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document, that with the smallest id, of each class of near-duplicates.  Rows without an id stay."""
-    others = near_duplicates(docs).filter("class_id <> doc_id").select("doc_id")
-    return docs.join(others, "doc_id", "left_anti").select(*docs.columns)
+    """One document, that with the smallest id, of each class of near-duplicates.  Ids may be null or repeat:
+    each row has a number of its own, written so that it stays the same.  A document without an id comes last."""
+    rows, _ = materialize(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered-documents")
+    order = F.struct(F.isnull("doc_id"), "doc_id", F.xxhash64("text"), "_row")
+    first = near_duplicates(rows, key="_row").join(rows.select("_row", order.alias("order")), "_row").groupBy("class_id").agg(F.min("order").alias("order"))
+    return rows.join(first.select("order._row"), "_row", "left_semi").select(*docs.columns)
 
 
 def own_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -39,10 +42,13 @@ def own_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 
 def mixed_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Each document as often as the mix of sources takes most of it."""
+    """Each document as often as the mix of sources takes most of it.  Ids may be null or repeat, so rows are
+    known by two hashes of all they hold.  Equal rows count as one that is taken as often as all of them."""
+    content = F.concat(*[F.hex(F.xxhash64(F.lit(seed), *docs.columns)) for seed in range(2)])
+    rows = docs.withColumn("_content", content)
     times = F.round(F.col("taken") / F.col("size")).cast("int")
-    taken = mix_sources(docs).filter("size > 0").select("doc_id", times.alias("_times")).filter("_times > 0")
-    return docs.join(taken, "doc_id").withColumn("_turn", F.explode(F.sequence(F.lit(1), F.col("_times")))).select(*docs.columns)
+    taken = mix_sources(rows, key="_content").filter("size > 0").groupBy("_content").agg(F.sum(times).cast("int").alias("_times")).filter("_times > 0")
+    return rows.dropDuplicates(["_content"]).join(taken, "_content").withColumn("_turn", F.explode(F.sequence(F.lit(1), F.col("_times")))).select(*docs.columns)
 
 
 def packed_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -14,6 +14,7 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from aulanet.llm.archives import read_archives, stored_members, write_archives
 from aulanet.llm.fingerprints import fingerprint_documents, fingerprints, likeness, with_next
@@ -25,6 +26,7 @@ from aulanet.llm.packing import Encoder, cut_documents, pack_pieces, plan_sequen
 from aulanet.llm.quality import judge_documents, label_model
 from aulanet.llm.repeated_passages import remove_repeated_passages
 from aulanet.llm.url_rules import judge_urls
+from corpus_pipeline import distinct_documents, mixed_sources
 
 TOKENIZER = os.path.join(os.environ.get("TOKENIZER_DIR", ""), "byte_bpe_50k.json")
 SCHEMA = "doc_id long, text string, source string, n_words string"
@@ -235,6 +237,17 @@ def test_short_junk_is_found(spark):
     assert kept == {k: k % 9 > 0 or k == 900 for k in range(902)}
 
 
+def test_stages_take_null_and_repeated_ids(spark):
+    """Invented texts: an id with one text twice, an id with two texts, rows without an id, one of them a copy."""
+    a, b, c, d, e = (" ".join(f"{x}{k}" for k in range(50)) for x in "abcde")
+    docs = spark.createDataFrame([(1, a), (1, a), (2, b), (2, c), (None, d), (None, e), (None, b)], "doc_id long, text string").withColumn("source", F.lit("own"))
+    kept = distinct_documents(spark, docs, "").collect()
+    assert Counter((r.doc_id, r.text) for r in kept) == Counter([(1, a), (2, b), (2, c), (None, d), (None, e)])
+    mixed = Counter((r.doc_id, r.text) for r in mixed_sources(spark, docs, "").collect())
+    assert set(mixed) == {(r.doc_id, r.text) for r in docs.collect()}
+    assert 2 <= mixed.pop((1, a)) <= 4 and max(mixed.values()) <= 2
+
+
 def test_empty_tables(docs):
     none = docs.limit(0)
     for frame in (remove_repeated_passages(none), near_duplicates(none), mix_sources(none), fingerprint_documents(none), judge_documents(none), score_documents(none, "true")):
