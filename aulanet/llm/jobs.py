@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aulanet.llm.archives import new_archive_folder, read_archives, write_archives
+from aulanet.llm.collocations import collocations
 from aulanet.llm.fingerprints import fingerprint_documents
 from aulanet.llm.language_model import score_documents
 from aulanet.llm.mixing import mix_sources
@@ -94,3 +95,8 @@ def quality_job(spark: SparkSession, sf_dir: str) -> DataFrame:
 def language_scores_job(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each document's log10 probability; every fifth document, by a checksum of its id, is held out."""
     return score_documents(_table(spark, sf_dir, "documents"), held_out="pmod(crc32(cast(doc_id as string)), 5) = 1")
+
+
+def collocations_job(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The 2,000 closest phrases of two to four words in each language, among those that occur 30 times or more."""
+    return collocations(_table(spark, sf_dir, "documents"))
