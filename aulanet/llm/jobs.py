@@ -17,6 +17,7 @@ from aulanet.llm.neighbours import nearest_neighbours
 from aulanet.llm.packing import cut_documents, pack_pieces
 from aulanet.llm.quality import judge_documents
 from aulanet.llm.repeated_passages import remove_repeated_passages
+from aulanet.llm.similar_vectors import near_duplicate_vectors
 from aulanet.llm.url_rules import judge_urls
 
 
@@ -100,3 +101,8 @@ def language_scores_job(spark: SparkSession, sf_dir: str) -> DataFrame:
 def collocations_job(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The 2,000 closest phrases of two to four words in each language, among those that occur 30 times or more."""
     return collocations(_table(spark, sf_dir, "documents"))
+
+
+def similar_vectors_job(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Which vectors are near-duplicates of others, by a cosine of 0.95 or more."""
+    return near_duplicate_vectors(_table(spark, sf_dir, "embeddings"))
