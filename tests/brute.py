@@ -126,3 +126,72 @@ def pagerank_rounds(edges, damping=0.85, tol=1e-5):
         r = nr
         if change <= tol:
             return k, change, r
+
+
+def neighbours(edges):
+    """node -> neighbour -> number of edges, loops left out; every node has an entry."""
+    adj = {x: defaultdict(int) for e in edges for x in e}
+    for a, b in edges:
+        if a != b:
+            adj[a][b] += 1
+            adj[b][a] += 1
+    return adj
+
+
+def parts_of(adj, without=None):
+    """The connected parts as sets of nodes, once ``without`` has left."""
+    left, parts = set(adj) - {without}, []
+    while left:
+        part, queue = set(), [left.pop()]
+        while queue:
+            v = queue.pop()
+            part.add(v)
+            queue += [w for w in adj[v] if w in left]
+            left -= set(adj[v])
+        parts.append(part)
+    return parts
+
+
+def cut_nodes(edges):
+    """node -> (parts, nodes outside the largest part), by removing each node in turn."""
+    adj, out = neighbours(edges), {}
+    for whole in parts_of(adj):
+        for v in whole:
+            parts = sorted(len(p) for p in parts_of({w: adj[w] for w in whole}, v))
+            if len(parts) > 1:
+                out[v] = (len(parts), sum(parts[:-1]))
+    return out
+
+
+def modularity(edges, community):
+    adj = neighbours(edges)
+    ends = {v: sum(adj[v].values()) for v in adj}
+    total = sum(ends.values())
+    if not total:
+        return 0.0
+    sums = defaultdict(int)
+    for v, n in ends.items():
+        sums[community[v]] += n
+    inside = sum(n for v in adj for w, n in adj[v].items() if community[v] == community[w])
+    return inside / total - sum(n * n for n in sums.values()) / total**2
+
+
+def moved_one_by_one(edges):
+    """Communities from moving each node in turn, in order, to where modularity rises most, until none moves."""
+    adj = neighbours(edges)
+    ends = {v: sum(adj[v].values()) for v in adj}
+    total, community, members = sum(ends.values()), {v: v for v in adj}, {v: {v} for v in adj}
+    moved = bool(total)
+    while moved:
+        moved = False
+        for v in sorted(adj):
+            links = defaultdict(int)
+            for w, n in adj[v].items():
+                links[community[w]] += n
+            gain = lambda c: links[c] - ends[v] * sum(ends[x] for x in members[c] if x != v) / total
+            best = max((c for c in list(links) if c != community[v]), key=lambda c: (round(gain(c), 9), [-ord(x) for x in min(members[c])]), default=None)
+            if best is not None and gain(best) > gain(community[v]) + 1e-9:
+                members[community[v]].discard(v)
+                members[best].add(v)
+                community[v], moved = best, True
+    return community
