@@ -30,6 +30,9 @@ PARTS = 256
 
 _DOUBLE_SPACE = re.compile(r"\s\s")
 _PIECE = re.compile(r" ?[^ \n]+|[ \n]")
+_OTHER_SPACE = re.compile(r"[^\S \n]")
+#: In words one to a line: a word that starts with white space other than a space, has some in second place, or ends with some.
+_ODD_SPACE = re.compile(r"(?:\A|\n)(?:[^\S ]|[^\n][^\S\n])|\s(?:\n|\Z)")
 
 
 class _Numbered(dict):
@@ -53,6 +56,7 @@ class Encoder:
     def __init__(self, path: str):
         from tokenizers import Tokenizer
 
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # a task has one core
         self.tokenizer = Tokenizer.from_file(path)
         self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
         self.line_break = self._whole("\n")
@@ -63,16 +67,18 @@ class Encoder:
         self.ids, self.ends = array("I"), array("Q", [0])
 
     def _whole(self, text: str) -> np.ndarray:
-        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, np.uint32)
+        # The batch form doesn't work out where each token stands, which saves time.
+        return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, np.uint32)
 
     def _learn(self) -> None:
         """Encodes the new words, one to a line, up to 1,000 lines at once."""
         new, self.known.new = self.known.new, []
         for lo in range(0, len(new), 1000):
             words = new[lo : lo + 1000]
-            ids = self._whole("\n".join(words))
+            lines = "\n".join(words)
+            ids = self._whole(lines)
             ends = np.append(np.flatnonzero(ids == self.line_break[0]), len(ids))
-            if len(self.line_break) != 1 or len(ends) != len(words) or any(w[0] != " " and w[0].isspace() or w[1:2].isspace() or w[-1].isspace() for w in words):
+            if len(self.line_break) != 1 or len(ends) != len(words) or _odd_spaces(lines):
                 found = [self._whole(w) for w in words]
             else:
                 found = [ids[a:b] for a, b in zip([0, *(ends[:-1] + 1)], ends)]
@@ -96,6 +102,13 @@ class Encoder:
             yield ids[np.arange(sizes.sum()) + np.repeat(ends[at] - first, sizes)]
 
 
+def _odd_spaces(lines: str) -> bool:
+    """Whether some line starts or ends with white space in a way that changes how lines are encoded together."""
+    if " \n" in lines or "\n\n" in lines or lines[0] == "\n" or lines[-1] in " \n":
+        return True
+    return bool(_OTHER_SPACE.search(lines) and _ODD_SPACE.search(lines))
+
+
 _encoders: dict[str, Encoder] = {}
 
 
