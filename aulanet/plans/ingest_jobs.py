@@ -206,7 +206,7 @@ def _clean_sql(column: str) -> str:
     return f"CASE WHEN trim({column}, ' ') IN ('', 'null') THEN NULL ELSE trim({column}, ' ') END AS {column}"
 
 
-_CLEANED_SQL = ", ".join(["trim(idinteraccion, ' ') AS idinteraccion"] + [_clean_sql(c) for c in INTERACTION_COLUMNS[1:]])
+_CLEANED_SQL = ", ".join(_clean_sql(c) for c in INTERACTION_COLUMNS)
 
 KEYED_LOG_SQL = f"""
 WITH cleaned AS (SELECT {_CLEANED_SQL}, ingest_seq FROM interaction_log)

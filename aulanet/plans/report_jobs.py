@@ -20,7 +20,7 @@ from aulanet.plans.graph_jobs import EDGES_SQL_CTE
 from aulanet.plans.ingest_jobs import MERGED_KEYED_SQL, keyed_after, keyed_before
 from aulanet.plans.metrics import course_metrics, write_metrics
 from aulanet.session import materialize, run_dir
-from aulanet.sources.keyed import KEY
+from aulanet.sources.keyed import KEY, clean_columns
 from aulanet.sources.tables import read_table
 
 
@@ -55,7 +55,7 @@ def hot_course_metrics_job(spark, folder, course: str = "1"):
 
 def touched_courses(before: DataFrame, after: DataFrame, updates: DataFrame) -> DataFrame:
     """Courses, before or after, of every id present in the correction rows."""
-    ids = updates.select(KEY).distinct()
+    ids = clean_columns(updates).select(KEY).distinct()
     old = before.join(ids, KEY, "left_semi").select(F.col("idcurso").alias("graph_id"))
     new = after.join(ids, KEY, "left_semi").select(F.col("idcurso").alias("graph_id"))
     return old.unionByName(new).filter(F.col("graph_id").isNotNull()).distinct()

@@ -32,10 +32,8 @@ KEY = "idinteraccion"
 
 
 def clean_columns(raw: DataFrame, extra: tuple = ("ingest_seq",)) -> DataFrame:
-    """The eleven text columns cleaned (trim spaces; '' and 'null' are NULL), plus ``extra``.
-    The id only loses its spaces, so it is never NULL."""
-    cols = [clean_text(c).alias(c) if c != KEY else F.btrim(KEY, F.lit(" ")).alias(KEY) for c in INTERACTION_COLUMNS]
-    return raw.select(*cols, *[F.col(c) for c in extra if c in raw.columns])
+    """The eleven text columns, the id too, cleaned (trim spaces; '' and 'null' are NULL), plus ``extra``."""
+    return raw.select(*[clean_text(c).alias(c) for c in INTERACTION_COLUMNS], *[F.col(c) for c in extra if c in raw.columns])
 
 
 def latest_per_id(rows: DataFrame, order: str = "ingest_seq") -> DataFrame:
@@ -77,8 +75,8 @@ def pack_attributes(keyed: DataFrame, keys: dict = ATTRIBUTE_KEYS) -> DataFrame:
 
 
 def duplicate_report(log: DataFrame) -> DataFrame:
-    """Ids written more than once in a raw log: writes, versions, course change, first and last seq."""
-    rows = log.select(F.btrim(KEY, F.lit(" ")).alias(KEY), "ingest_seq", clean_text("idcurso").alias("course"))
+    """Ids, as they are spelled, written more than once in a raw log: writes, versions, course change, first and last seq."""
+    rows = log.select(KEY, "ingest_seq", clean_text("idcurso").alias("course"))
     course_values = F.count_distinct("course") + F.max(F.col("course").isNull().cast("int"))
     return (
         rows.groupBy(KEY)

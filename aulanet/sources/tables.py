@@ -48,7 +48,7 @@ RECIPIENT_KEY = ATTRIBUTE_KEYS["iddestino"]
 FLAT_SCHEMA = T.StructType([T.StructField(c, T.StringType()) for c in INTERACTION_COLUMNS])
 
 KEYED_SCHEMA = T.StructType(
-    [T.StructField(c, T.StringType(), c != "idinteraccion") for c in INTERACTION_COLUMNS]
+    [T.StructField(c, T.StringType()) for c in INTERACTION_COLUMNS]
     + [T.StructField("ingest_seq", T.LongType(), False)]
 )
 

@@ -129,7 +129,7 @@ def degree_stream(spark: SparkSession, landing: str, schema, root: str) -> Keyed
         before = state.read()
         after = merge_updates(before, batch)
         after.cache()
-        ids = batch.select(KEY).distinct()
+        ids = clean_columns(batch).select(KEY).distinct()
         touched = (
             before.join(ids, KEY, "left_semi").select(F.col("idcurso").alias("graph_id"))
             .unionByName(clean_columns(batch).select(F.col("idcurso").alias("graph_id")))
