@@ -3,27 +3,34 @@
 ``traverse`` runs one breadth-first search from every source node of every
 graph at once.  Level k holds the pairs (source, target) at distance k with
 ``sigma``, the number of shortest paths.  Each level is one join of the
-frontier with the arcs, one aggregation summing ``sigma`` and anti-joins with
-the two previous levels: on an undirected graph a neighbour of a node at
+frontier with the arcs and one aggregation, which sums ``sigma`` and leaves out
+the pairs of the last two levels: on an undirected graph a neighbour of a node at
 distance k is at distance k-1, k or k+1, so older levels need no check.
 Every level is written to the shared folder, so the plan never grows and a lost executor only
 repeats one level.  The driver holds just the level list.
 
 Eccentricity, closeness, components and user metrics are then plain
-aggregations over the pair table keyed by (graph_id, source).
+aggregations over the pair table keyed by (graph_id, source).  As pairs grow with
+the square of a course, ``searches`` and ``summarise_pairs`` take the sources in batches
+and keep only one batch's pairs at a time.
 """
 
 from __future__ import annotations
 
+import math
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from aulanet.operators.graph import traversal_arcs, vertices
-from aulanet.session import materialize, pin
+from aulanet.session import materialize, pin, round_dir
 
 PAIR_KEY = ["graph_id", "source", "target"]
+#: Pairs that one batch of searches may reach: about 100 GB of levels.
+MOST_PAIRS = 4_000_000_000
 
 
 @dataclass
@@ -32,10 +39,12 @@ class Traversal:
 
     ``levels[k]`` is a written frame (graph_id, source, target, sigma) of
     the pairs at exactly k hops; ``arcs`` the loop-free arcs that were walked.
+    ``folder`` is where the levels lie, if they are to be deleted together.
     """
 
     levels: list
     arcs: DataFrame
+    folder: str | None = None
 
     def release(self) -> None:
         """Drop the cached arcs once no backward pass needs them."""
@@ -50,7 +59,7 @@ class Traversal:
         return out
 
 
-def traverse(simple: DataFrame, sources: DataFrame | None = None) -> Traversal:
+def traverse(simple: DataFrame, sources: DataFrame | None = None, within: str | None = None) -> Traversal:
     """Breadth-first search over a simple graph (graph_id, node_a, node_b, ...).
 
     ``sources`` is an optional (graph_id, node) frame restricting the start
@@ -59,6 +68,7 @@ def traverse(simple: DataFrame, sources: DataFrame | None = None) -> Traversal:
     not pre-partitioned: both join inputs then come from shuffles, which lets
     adaptive execution split a hub node whose frontier rows would otherwise
     all land in one task (a tutor writing to most of a large course).
+    Levels are written ``within`` a folder of the caller's, or each to its own.
     """
     arcs = pin(traversal_arcs(simple))
     verts = vertices(simple)
@@ -70,30 +80,62 @@ def traverse(simple: DataFrame, sources: DataFrame | None = None) -> Traversal:
         F.col("node").alias("target"),
         F.lit(1.0).alias("sigma"),
     )
-    current, _ = materialize(start, "bfs-level")
+    current, _ = materialize(start, "bfs-level", within)
     levels = [current]
-    previous = None
     while True:
         step = current.alias("f").join(
             arcs.alias("a"),
             (F.col("f.graph_id") == F.col("a.graph_id")) & (F.col("f.target") == F.col("a.src")),
         )
-        reached = step.select(
+        found = step.select(
             F.col("f.graph_id").alias("graph_id"),
             F.col("f.source").alias("source"),
             F.col("a.dst").alias("target"),
             F.col("f.sigma").alias("sigma"),
         )
-        frontier = reached.groupBy(*PAIR_KEY).agg(F.sum("sigma").alias("sigma"))
-        frontier = frontier.join(current.select(*PAIR_KEY), PAIR_KEY, "left_anti")
-        if previous is not None:
-            frontier = frontier.join(previous.select(*PAIR_KEY), PAIR_KEY, "left_anti")
-        frontier, seen = materialize(frontier, "bfs-level", rows=F.count(F.lit(1)))
+        for known in levels[-2:]:
+            found = found.unionByName(known.select(*PAIR_KEY, F.lit(None).cast("double").alias("sigma")))
+        reached = found.groupBy(*PAIR_KEY).agg(
+            F.sum("sigma").alias("sigma"), F.bool_or(F.col("sigma").isNull()).alias("known")
+        )
+        current, seen = materialize(
+            reached.filter(~F.col("known")).drop("known"), "bfs-level", within, rows=F.count(F.lit(1))
+        )
         if seen["rows"] == 0:
             break
-        levels.append(frontier)
-        previous, current = current, frontier
-    return Traversal(levels=levels, arcs=arcs)
+        levels.append(current)
+    return Traversal(levels=levels, arcs=arcs, folder=within)
+
+
+def searches(simple: DataFrame, most_pairs: int = MOST_PAIRS) -> Iterator[Traversal]:
+    """Searches that together start from every node, each from a batch of them.
+
+    A batch is a hash of the node, and there are enough of them for each to reach about
+    ``most_pairs`` pairs or fewer.  A search's levels are deleted when the next one is asked for,
+    so the disk never holds more than one batch: write what is needed of a search before that.
+    """
+    nodes = vertices(simple)
+    sizes = nodes.groupBy("graph_id").agg(F.count(F.lit(1)).cast("double").alias("n"))
+    pairs = sizes.agg(F.sum(F.col("n") * F.col("n")).alias("pairs")).first()["pairs"] or 0
+    batches = max(1, math.ceil(pairs / most_pairs))
+    for batch in range(batches):
+        own = nodes.filter(F.pmod(F.xxhash64("graph_id", "node"), F.lit(batches)) == batch) if batches > 1 else None
+        with round_dir(simple.sparkSession, "search") as folder:
+            search = traverse(simple, own, folder)
+            yield search
+            search.release()
+
+
+def summarise_pairs(
+    simple: DataFrame, summary: Callable[[DataFrame], DataFrame], most_pairs: int = MOST_PAIRS
+) -> DataFrame:
+    """``summary`` of all connected pairs (graph_id, source, target, hops), without keeping the pairs.
+
+    It is applied to a batch of sources at a time, and its results are put together.  So a
+    summary by source is complete, and others have to be combined once more.
+    """
+    parts = [materialize(summary(s.pairs()), "pair-summary")[0] for s in searches(simple, most_pairs)]
+    return reduce(DataFrame.unionByName, parts)
 
 
 def all_pairs_hops(simple: DataFrame) -> DataFrame:

@@ -37,10 +37,11 @@ from aulanet.operators.paths import (
     hop_distribution,
     hops_from_sources,
     path_summary,
-    traverse,
+    summarise_pairs,
 )
 from aulanet.operators.ranking import join_vertices, top_nodes
 from aulanet.operators.triangles import triangle_counts
+from aulanet.plans.metrics import path_metrics
 from aulanet.session import materialize
 from aulanet.sources.records import scan_course, scan_interactions
 from aulanet.sources.tables import read_table
@@ -138,24 +139,24 @@ def betweenness_job(spark, folder):
 
 
 def eccentricity_and_centres_job(spark, folder):
-    summary = eccentricity_and_centres(path_summary(all_pairs_hops(simple(spark, folder))))
+    summary = eccentricity_and_centres(summarise_pairs(simple(spark, folder), path_summary))
     return summary.select("graph_id", "node", "eccentricity", "is_center")
 
 
 def closeness_job(spark, folder):
-    return closeness_columns(path_summary(all_pairs_hops(simple(spark, folder)))).select(
+    return closeness_columns(summarise_pairs(simple(spark, folder), path_summary)).select(
         "graph_id", "node", "closeness"
     )
 
 
 def normalized_closeness_job(spark, folder):
-    return closeness_columns(path_summary(all_pairs_hops(simple(spark, folder)))).select(
+    return closeness_columns(summarise_pairs(simple(spark, folder), path_summary)).select(
         "graph_id", "node", "normalized_closeness"
     )
 
 
 def custom_distance_metric_job(spark, folder):
-    return closeness_metric(all_pairs_hops(simple(spark, folder)))
+    return summarise_pairs(simple(spark, folder), closeness_metric)
 
 
 def course_components_job(spark, folder):
@@ -163,7 +164,8 @@ def course_components_job(spark, folder):
 
 
 def course_hop_distribution_job(spark, folder):
-    return hop_distribution(all_pairs_hops(simple(spark, folder)))
+    parts = summarise_pairs(simple(spark, folder), hop_distribution)
+    return parts.groupBy("graph_id", "hops").agg(F.sum("pairs").alias("pairs"))
 
 
 def simple_pagerank_job(spark, folder):
@@ -253,20 +255,16 @@ def single_course_multigraph_report_job(spark, folder, course: str = "1"):
     course_edges = addressed(spark, folder).filter(F.col("graph_id") == F.lit(course))
     multi = multigraph(course_edges)
     graph, _ = materialize(simple_graph(course_edges).select("graph_id", "node_a", "node_b"), "simple-graph")
-    search = traverse(graph)
-    pairs = search.pairs()
-    summary = closeness_columns(path_summary(pairs)).select("graph_id", "node", "eccentricity", "closeness")
-    custom = closeness_metric(pairs).select("graph_id", "node", "custom_closeness")
+    summary = path_metrics(graph).select(
+        "graph_id", "node", "eccentricity", "closeness", "betweenness", F.col("closeness").alias("custom_closeness")
+    )
     deg = undirected_degrees(multi)
     ranks = undirected_pagerank(multi).ranks
-    btw = betweenness(graph, search)
     counts = node_counts(vertices(graph))
     out = (
         deg.join(counts, "graph_id")
-        .join(btw, ["graph_id", "node"])
         .join(ranks, ["graph_id", "node"])
         .join(summary, ["graph_id", "node"])
-        .join(custom, ["graph_id", "node"])
     )
     return out.select(
         "node",

@@ -13,6 +13,8 @@ from __future__ import annotations
 import os
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark import StorageLevel
 
@@ -45,6 +47,20 @@ def run_dir(spark: SparkSession, label: str) -> str:
     return os.path.join(shared_dir(spark), f"{label}-{uuid.uuid4().hex[:12]}")
 
 
+@contextmanager
+def round_dir(spark: SparkSession, label: str) -> Iterator[str]:
+    """A fresh folder for the rounds of one loop, deleted with all it holds when the block ends.
+
+    What outlives the loop has to be written elsewhere before that.
+    """
+    folder = run_dir(spark, label)
+    try:
+        yield folder
+    finally:
+        path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+        path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
+
+
 def pin(df: DataFrame) -> DataFrame:
     """Cache a loop-invariant frame (memory, spilling to disk) so that every round
     reuses it with its partitioning instead of recomputing and reshuffling it.
@@ -52,8 +68,8 @@ def pin(df: DataFrame) -> DataFrame:
     return df.persist(StorageLevel.MEMORY_AND_DISK)
 
 
-def materialize(df: DataFrame, label: str, **metrics) -> tuple:
-    """Write ``df`` once to a fresh folder under the shared folder and read it back.
+def materialize(df: DataFrame, label: str, within: str | None = None, **metrics) -> tuple:
+    """Write ``df`` once to a fresh folder under the shared folder, or ``within`` another, and read it back.
 
     This is how loops cut lineage: one job per round, and a lost executor only
     repeats that round.  Keyword ``metrics`` are aggregate Columns computed in
@@ -61,7 +77,7 @@ def materialize(df: DataFrame, label: str, **metrics) -> tuple:
     The folder is read with the frame's own schema, so an empty result is fine.
     """
     spark = df.sparkSession
-    path = run_dir(spark, label)
+    path = os.path.join(within, f"{label}-{uuid.uuid4().hex[:12]}") if within else run_dir(spark, label)
     obs = None
     if metrics:
         obs = Observation(label)

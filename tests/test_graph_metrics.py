@@ -5,7 +5,9 @@ a path, a diamond with two shortest paths for one pair, a graph with repeated,
 reversed and self edges, and a graph of three components.
 """
 
+import os
 from fractions import Fraction
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.sql import functions as F
@@ -15,7 +17,7 @@ from aulanet.operators.graph import simple_degrees, simple_graph, undirected_deg
 from aulanet.operators.pagerank import directed_pagerank, undirected_pagerank
 from aulanet.operators.paths import all_pairs_hops, connected_components, closeness_metric
 from aulanet.operators.triangles import triangle_counts
-from aulanet.plans.metrics import simple_graph_metrics
+from aulanet.plans.metrics import path_metrics, simple_graph_metrics
 
 EDGES = {
     "path": [("a", "b"), ("b", "c"), ("c", "d")],
@@ -167,3 +169,18 @@ def test_simple_degree_law(simple):
 def test_pagerank_refuses_a_damping_that_never_stops(simple):
     with pytest.raises(ValueError):
         undirected_pagerank(simple, damping=1.0)
+
+
+def test_metrics_do_not_depend_on_batches_and_levels_are_deleted(simple, spark):
+    def rows(most_pairs):
+        return {(r.graph_id, r.node): r.asDict() for r in path_metrics(simple, most_pairs).collect()}
+
+    def folders():
+        return {f for f in os.listdir(urlparse(spark.sparkContext.getCheckpointDir()).path) if f.startswith("search-")}
+
+    before = folders()
+    whole, parts = rows(10**9), rows(9)
+    assert whole.keys() == parts.keys() == EXPECTED.keys()
+    for key, row in whole.items():
+        assert parts[key] == {c: pytest.approx(v) if isinstance(v, float) else v for c, v in row.items()}, key
+    assert folders() == before
