@@ -41,6 +41,13 @@ def bloom_filter(entries: DataFrame, entry: str = "entry", max_words: int = MAX_
     return entries.groupBy(_word(entry, words).alias("word")).agg(F.bit_or(_bits(entry)).alias("bits")), words
 
 
+def possible_members(rows: DataFrame, entry: str, entries: DataFrame, max_words: int = MAX_FILTER_WORDS) -> DataFrame:
+    """The rows whose ``entry`` may be in the column of that name of ``entries``, by a filter of bounded size.
+    All that are in it stay, and some others."""
+    listed, words = bloom_filter(entries, entry, max_words)
+    return rows.withColumn("_word", _word(entry, words)).join(F.broadcast(listed), F.col("_word") == F.col("word")).filter(F.col("bits").bitwiseAND(_bits(entry)) == _bits(entry)).select(*rows.columns)
+
+
 def judge_urls(urls: DataFrame, rules: DataFrame, key: str = "page_id", url: str = "url", default: str = "allow") -> DataFrame:
     """One row (key, host, path, rule, verdict) for each row of ``urls``.
 
@@ -53,10 +60,13 @@ def judge_urls(urls: DataFrame, rules: DataFrame, key: str = "page_id", url: str
     """
     rules = rules.select("verdict", "host", "path", F.concat("host", "path").alias("entry"))
     listed, words = bloom_filter(rules)
-    lengths = rules.groupBy(F.length("path").alias("n")).agg(F.max(F.length("host"))).agg(F.sort_array(F.collect_set("n")).alias("n")).first()["n"]
-    lengths = F.array(*map(F.lit, lengths)) if lengths else F.array().cast("array<int>")
+    shapes = rules.groupBy(F.length("path").alias("n")).agg(F.max(F.size(F.split("host", "\\."))).alias("labels"))
+    shapes = shapes.agg(F.sort_array(F.collect_set("n")).alias("n"), F.max("labels").alias("labels")).first()
+    lengths = F.array(*map(F.lit, shapes["n"])) if shapes["n"] else F.array().cast("array<int>")
     host, path = canonical_parts(url)
-    rows = urls.select(F.col(key).alias("key"), host.alias("host"), path.alias("path")).withColumn("labels", F.split("host", "\\."))
+    rows = urls.select(F.col(key).alias("key"), host.alias("host"), path.alias("path"))
+    # No listed host has more labels than these, so a host of any length has few endings to look up.
+    rows = rows.withColumn("labels", F.split(F.substring_index("host", ".", -(shapes["labels"] or 1)), "\\."))
     hosts = F.transform(F.sequence(F.lit(1), F.size("labels")), lambda k: F.array_join(F.slice("labels", k, F.size("labels")), "."))
     starts = F.transform(F.filter(lengths, lambda n: n <= F.length("path")), lambda n: F.substring(F.col("path"), F.lit(1), n))
     entries = F.flatten(F.transform(hosts, lambda h: F.transform(starts, lambda p: F.struct(h.alias("host"), p.alias("path")))))
