@@ -33,6 +33,7 @@ from pyspark.sql import types as T
 
 from aulanet.llm.blocks import block_count, in_blocks, with_totals
 from aulanet.llm.components import connected_components
+from aulanet.llm.url_rules import possible_members
 from aulanet.llm.words import RangeHash, Words, counted, mix, slices
 from aulanet.session import materialize
 
@@ -227,7 +228,8 @@ def near_duplicates(docs: DataFrame, text: str = "text", key: str = "doc_id", le
     buckets = single.select("id", F.posexplode("bands").alias("band", "hash")).select("id", F.xxhash64("band", "hash").alias("bucket"))
     shared = buckets.groupBy("bucket").agg(F.count("*").alias("n")).filter("n > 1").select("bucket")
     members, _ = materialize(buckets.join(shared, "bucket").join(single.select("id", "marks", "runs"), "id").withColumn("class", F.col("id")), "buckets")
-    sets, _ = materialize(_sets(docs.join(members.select("id").distinct(), "id", "left_semi"), length), "word-runs")
+    several = members.select("id").distinct()
+    sets, _ = materialize(_sets(possible_members(docs, "id", several).join(several, "id", "left_semi"), length), "word-runs")
     links, classes = None, None
     for turn, several in enumerate((1, leaders, None)):
         if several:
