@@ -60,7 +60,7 @@ class SortedLines:
 def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 20, key: str = "vec_id", vector: str = "embedding", verified: float = 0.4, share: float = 0.5) -> DataFrame:
     """Rows (query_id, rank, key, score): the ``k`` vectors with the largest inner product to each query.
 
-    Scores are exact, in double precision; ties go to the smaller key.  A query's own key takes no
+    Scores are exact, in double precision; equal vectors score the same and ties go to the smaller key.  A query's own key takes no
     part in its answer.  Vectors that are null, all zero, or hold a null or non-finite component are
     left out, as are those of another length than the most common one.  ``verified`` is the share of
     each block that a query scores exactly, at least 1,000; a smaller one is faster and finds less.
@@ -84,7 +84,10 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 20, key:
             for query, vector in zip(asked.column("id").to_numpy(), _matrix(asked.column("v"))):
                 near = index.candidates(vector, max(4 * k, LEAST_VERIFIED, int(verified * len(ids))), share)
                 near = near[ids[near] != query]
-                scores = own[near] @ vector
+                if len(near) > k:  # equal rows of a matrix product can differ in the last bits, so it only rules out the clearly worse
+                    rough = own[near] @ vector
+                    near = near[rough >= np.partition(rough, -k)[-k] - 1e-9 * longest * np.linalg.norm(vector)]
+                scores = (own[near] * vector).sum(1)
                 best = np.lexsort((ids[near], -scores))[:k]
                 out.append((np.full(len(best), query), ids[near[best]], scores[best]))
         columns = [np.concatenate(c) for c in zip(*out)] if out else [np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0)]

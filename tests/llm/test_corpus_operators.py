@@ -17,6 +17,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from aulanet.llm.archives import read_archives, stored_members, write_archives
+from aulanet.llm.components import connected_components
 from aulanet.llm.fingerprints import fingerprint_documents, fingerprints, likeness, with_next
 from aulanet.llm.language_model import score_documents
 from aulanet.llm.mixing import mix_sources
@@ -145,6 +146,21 @@ def test_mix_meets_targets(docs, texts):
         assert abs(taken[s] - target[s]) <= 1
 
 
+def test_mix_is_what_comes_before_the_cut_in_finish_order(docs):
+    """Every word of every pass has a finish time; the first ones that use up the total are the mix."""
+    rows = mix_sources(docs, parts=4).collect()
+    queues, sent = {}, []
+    for r in sorted((r for r in rows if r.size), key=lambda r: r.finish):
+        queues.setdefault([None, "b", "a", "é"][r.doc_id % 4], []).append(r)
+    for queue in queues.values():
+        words = [r.doc_id for r in queue for _ in range(r.size)] * 2
+        sent += [((place + 1) / queue[0].target, doc) for place, doc in enumerate(words)]
+    total = round(1.5 * sum(r.size for r in rows))
+    mix = Counter(doc for _, doc in sorted(sent)[:total])
+    wrong = {r.doc_id: r.taken - mix[r.doc_id] for r in rows if r.taken != mix[r.doc_id]}
+    assert len(wrong) <= len(queues) and all(abs(x) == 1 for x in wrong.values())  # a source's last word may fall on either side
+
+
 def test_url_rules(spark):
     rules = spark.createDataFrame([("block", "net", "/"), ("allow", "x.net", "/en/"), ("block", "com", "/de/")], "verdict string, host string, path string")
     urls = ["https://a.x.NET/en/1?q", "http://x.net/de", "ftp://other.com/de/x#y", "http://net", "nothing", None, "http://xnet/", "http://x.net/de"]
@@ -156,6 +172,33 @@ def test_url_rules(spark):
     assert {r.verdict for r in judge_urls(spark.createDataFrame([(1, urls[0])], "page_id long, url string"), rules.limit(0)).collect()} == {"allow"}
 
 
+def test_hosts_of_any_length(spark):
+    rules = spark.createDataFrame([("block", "b.net", "/"), ("allow", "org", "/")], "verdict string, host string, path string")
+    urls = ["http://" + "a." * 100_000 + "b.net/x", "http://" + "a." * 100_000 + "net/x", "http://" + "a" * 100_000 + ".org/"]
+    rows = judge_urls(spark.createDataFrame(list(enumerate(urls)), "page_id long, url string"), rules, default="none").orderBy("page_id").collect()
+    assert [(r.rule, r.verdict) for r in rows] == [("b.net/", "block"), (None, "none"), ("org/", "allow")]
+
+
+def test_equal_vectors_rank_by_key(spark):
+    rnd = np.random.default_rng(3)
+    same = [float(x) for x in rnd.standard_normal(31)]
+    table = spark.createDataFrame([(k, same) for k in range(1003)], "vec_id long, embedding array<double>")
+    rows = nearest_neighbours(table, table.filter("vec_id = 1"), k=4).orderBy("rank").collect()
+    assert [r.vec_id for r in rows] == [0, 2, 3, 4] and len({r.score for r in rows}) == 1
+
+
+def test_components_match_a_plain_search(spark):
+    rnd = random.Random(8)
+    links = [(rnd.randrange(400), rnd.randrange(400)) for _ in range(230)] + [(k, k + 1) for k in range(500, 560)] + [(7, 7), (600, 601), (601, 600)]
+    name = {x: x for link in links if link[0] != link[1] for x in link}
+    for _ in name:
+        for a, b in links:
+            if a != b:
+                name[a] = name[b] = min(name[a], name[b])
+    rows = connected_components(spark.createDataFrame(links, "a long, b long")).collect()
+    assert sorted((r.node, r.component) for r in rows) == sorted(name.items())
+
+
 def test_nearest_vectors(spark):
     rnd = np.random.default_rng(2)
     vectors = [(k, [float(x) for x in rnd.standard_normal(8)]) for k in range(300)] + [(300, None), (301, [0.0] * 8), (302, [math.nan] * 8), (303, [None] * 8)]
