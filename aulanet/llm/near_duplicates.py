@@ -229,7 +229,7 @@ def near_duplicates(docs: DataFrame, text: str = "text", key: str = "doc_id", le
     shared = buckets.groupBy("bucket").agg(F.count("*").alias("n")).filter("n > 1").select("bucket")
     members, _ = materialize(buckets.join(shared, "bucket").join(single.select("id", "marks", "runs"), "id").withColumn("class", F.col("id")), "buckets")
     several = members.select("id").distinct()
-    sets, _ = materialize(_sets(possible_members(docs, "id", several).join(several, "id", "left_semi"), length), "word-runs")
+    sets, _ = materialize(_sets(possible_members(docs, "id", several).join(several, "id"), length), "word-runs")
     links, classes = None, None
     for turn, several in enumerate((1, leaders, None)):
         if several:
