@@ -8,15 +8,18 @@ writes what it produces under a fresh folder in the session's shared folder
 from __future__ import annotations
 
 import os
+import secrets
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from aulanet.functions.pseudonyms import pseudonym
 from aulanet.functions.text import is_iso_date
 from aulanet.operators.edges import quarantine_invalid_ids
-from aulanet.session import run_dir
+from aulanet.session import materialize, run_dir
 from aulanet.sources import csv_exports
+from aulanet.sources.history import version_history
 from aulanet.sources.keyed import (
     KeyedTable,
     cast_to_strings,
@@ -83,6 +86,25 @@ def merge_updates_with_restart_job(spark, folder, root: str | None = None):
     return table.read()
 
 
+def interaction_history_job(spark, folder):
+    """Every version of each interaction, from the log and all corrections, written to its own table."""
+    columns = [*INTERACTION_COLUMNS, "ingest_seq"]
+    writes = read_table(spark, folder, "interaction_log").select(columns).unionByName(read_table(spark, folder, "interaction_updates").select(columns))
+    return materialize(version_history(writes), "interaction-history")[0]
+
+
+def publish_research_copy_job(spark, folder, key: bytes | None = None):
+    """The merged table with pseudonyms for people and without message texts, written to its own table.
+
+    Keep ``key`` secret, and use it again for the same pseudonyms in a later copy.  Without one, a random
+    key is made and forgotten.
+    """
+    key = key or secrets.token_bytes(32)
+    people = {"idorigen": "sender", "iddestino": "recipient"}
+    columns = [pseudonym(c, key).alias(people[c]) if c in people else F.col(c) for c in INTERACTION_COLUMNS if c != "valorinteraccion"]
+    return materialize(keyed_after(spark, folder).select(columns), "research-copy")[0]
+
+
 def cast_to_strings_job(spark, folder):
     return cast_to_strings(read_table(spark, folder, "interaction_updates"))
 

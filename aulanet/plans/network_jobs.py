@@ -19,11 +19,15 @@ from aulanet.operators.cuts import cut_participants
 from aulanet.operators.edges import extract_edges
 from aulanet.operators.graph import multigraph
 from aulanet.operators.growth import network_growth
+from aulanet.operators.messengers import messengers
 from aulanet.operators.neighbourhood import group_reach, suggested_peers
+from aulanet.operators.news import news_reach
 from aulanet.plans.dropout import predict_dropout
 from aulanet.plans.graph_jobs import addressed, simple
 from aulanet.plans.ingest_jobs import ingest_csv_exports_job, keyed_after, keyed_before
-from aulanet.session import run_dir
+from aulanet.plans.report_jobs import course_metrics_job
+from aulanet.session import materialize, run_dir
+from aulanet.sources.graph_files import graphml_lines, write_graph_files
 from aulanet.sources.keyed import clean_columns, latest_per_id
 from aulanet.sources.named_tables import LastingTable, migrate_store, save_records
 from aulanet.sources.tables import ATTRIBUTE_KEYS, read_table
@@ -46,11 +50,34 @@ def reply_chain_depth_job(spark, folder):
     return chain_lengths(rows.select(F.col("idinteraccion").alias("id"), F.col("idprecedente").alias("previous"), F.col("idcurso").alias("course")))
 
 
-def course_network_growth_job(spark, folder):
-    """Each course's network at the end of every month of the merged log; rows without a readable date are left out."""
-    rows = keyed_after(spark, folder).filter(is_iso_date("fecha")).dropna(subset=["idcurso", "idorigen", "iddestino"])
+def dated_messages(keyed: DataFrame) -> DataFrame:
+    """(graph_id, src, dst, day) of rows with a course, a sender, a recipient and a readable date."""
+    rows = keyed.filter(is_iso_date("fecha")).dropna(subset=["idcurso", "idorigen", "iddestino"])
     day = F.try_to_date("fecha", "yyyy-MM-dd").alias("day")
-    return network_growth(rows.select(F.col("idcurso").alias("graph_id"), F.col("idorigen").alias("src"), F.col("iddestino").alias("dst"), day))
+    return rows.select(F.col("idcurso").alias("graph_id"), F.col("idorigen").alias("src"), F.col("iddestino").alias("dst"), day)
+
+
+def course_network_growth_job(spark, folder):
+    """Each course's network at the end of every month of the merged log."""
+    return network_growth(dated_messages(keyed_after(spark, folder)))
+
+
+def time_ordered_reach_job(spark, folder):
+    """How many others each participant's news reached, passed on in the order of the merged log's dates."""
+    return news_reach(materialize(dated_messages(keyed_after(spark, folder)), "dated-messages")[0])
+
+
+def choose_messengers_job(spark, folder, k: int = 5):
+    return messengers(simple(spark, folder), k)
+
+
+def export_course_graph_files_job(spark, folder, target: str | None = None):
+    """Write each course's network with its metrics to a GraphML file under ``target``; returns the files' lines."""
+    pair = [F.least("src", "dst").alias("node_a"), F.greatest("src", "dst").alias("node_b")]
+    edges = addressed(spark, folder).groupBy("graph_id", *pair).agg(F.count(F.lit(1)).alias("interactions"))
+    lines, _ = materialize(graphml_lines(course_metrics_job(spark, folder), edges), "graph-lines")
+    write_graph_files(lines, target or run_dir(spark, "graph-files"))
+    return lines
 
 
 def suggest_peers_job(spark, folder, k: int = 5):
