@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from aulanet.llm.archives import read_archives, stored_members, write_archives
 from aulanet.llm.components import connected_components
 from aulanet.llm.fingerprints import fingerprint_documents, fingerprints, likeness, with_next
-from aulanet.llm.language_model import score_documents
+from aulanet.llm.language_model import BitMixer, score_documents
 from aulanet.llm.mixing import mix_sources
 from aulanet.llm.near_duplicates import near_duplicates
 from aulanet.llm.neighbours import nearest_neighbours
@@ -110,6 +110,31 @@ def test_language_scores(docs, texts):
     assert len({r.score for r in rows if texts[r.doc_id] in (None, "", "  \n")}) == 1
 
 
+def test_language_scores_count_every_letter(spark, texts):
+    new = ["q", "qqqq", "qwvu" * 5, "qwvu" * 50_000]
+    rows = [(k, t, None, None) for k, t in [*texts.items(), *((1000 + k, w) for k, w in enumerate(new))]]
+    scores = {r.doc_id: r.score for r in score_documents(spark.createDataFrame(rows, SCHEMA), held_out="doc_id >= 1000").collect()}
+    found = [scores[1000 + k] for k in range(len(new))]
+    assert found == sorted(found, reverse=True) and found[3] < 1000 * found[0] and math.isfinite(found[3])
+
+
+def test_likely_words_follow(spark):
+    lines = ["one two three four five"] * 30 + ["five three one four two"] * 2 + ["two one"] * 10
+    rows = [(k, t, None, None) for k, t in enumerate([*lines, "one two three four five", "four three one two five", "one four three two five"])]
+    scores = {r.doc_id: r.score for r in score_documents(spark.createDataFrame(rows, SCHEMA), held_out=f"doc_id >= {len(lines)}").collect()}
+    assert scores[len(lines)] > max(scores[len(lines) + 1], scores[len(lines) + 2]) + 0.5
+
+
+def test_spelling_chances_add_up_to_one():
+    rnd = np.random.default_rng(2)
+    model = BitMixer(rnd.integers(0, 9, (20, 256)), 4)
+    near = rnd.integers(0, 20, (4, 500))
+    model.learn(rnd.integers(0, 256, 500), near)
+    model.ready()
+    for k in range(5):
+        assert np.exp(model.scores(np.arange(256), np.repeat(near[:, k : k + 1], 256, 1))).sum() == pytest.approx(1, abs=1e-6)
+
+
 def test_fingerprints(docs, texts):
     order = sorted(texts)
     after = dict(zip(order, order[1:] + order[:1]))
