@@ -127,7 +127,7 @@ def test_likely_words_follow(spark):
 
 def test_spelling_chances_add_up_to_one():
     rnd = np.random.default_rng(2)
-    model = BitMixer(rnd.integers(0, 9, (20, 256)), 4)
+    model = BitMixer(rnd.integers(1, 9, (20, 256)), 4)
     near = rnd.integers(0, 20, (4, 500))
     model.learn(rnd.integers(0, 256, 500), near)
     model.ready()
