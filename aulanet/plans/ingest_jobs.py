@@ -23,6 +23,7 @@ from aulanet.sources.history import version_history
 from aulanet.sources.keyed import (
     KeyedTable,
     cast_to_strings,
+    clean_columns,
     duplicate_report,
     load_log,
     merge_updates,
@@ -74,7 +75,7 @@ def apply_batches(table: KeyedTable, updates: DataFrame) -> None:
         if b in done:
             continue
         rows = updates.filter(F.col("batch_no") == b)
-        table.write(merge_updates(table.read(), rows), batch=int(b))
+        table.append(clean_columns(rows), batch=int(b))
 
 
 def merge_updates_with_restart_job(spark, folder, root: str | None = None):

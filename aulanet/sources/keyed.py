@@ -9,7 +9,7 @@ so Spark combines map-side before the shuffle and an id written a million
 times costs one row per task, not a million rows in one task.
 
 ``KeyedTable`` stores each state of the table as a new version folder under
-one root.  A version counts once its row is in the table's commit log,
+one root: the whole table, or only the rows that were written since.  A version counts once its row is in the table's commit log,
 readers take the newest committed version, and older versions stay until a
 new one is complete.  The version name also records the correction batch
 that produced it, which makes batch-by-batch merges restartable.
@@ -19,6 +19,7 @@ from __future__ import annotations
 
 import os
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -111,21 +112,26 @@ class KeyedTable:
     """A keyed table stored as committed version folders under ``root``.
 
     ``write`` never touches the current version: it writes the next version
-    folder and then appends one row (sequence, batch, path) to the commit log
-    ``root/commits``.  Spark makes appended files visible only at job commit,
+    folder and then appends one row (sequence, batch, path, added) to the commit log
+    ``root/commits``.  ``append`` writes only the new rows, so its cost doesn't grow with the
+    table; readers merge them into the last whole version with ``latest``.  Spark makes appended files visible only at job commit,
     so readers, who take the newest logged version, never see a version that
     is half written.  A folder left by a write that was stopped is never logged and
     never read, and the next attempt takes a new name.  Each version records the batch number that produced it
     (-1 for a full load).
     """
 
-    def __init__(self, spark: SparkSession, root: str, schema=KEYED_SCHEMA):
+    def __init__(self, spark: SparkSession, root: str, schema=KEYED_SCHEMA, latest: Callable[[DataFrame], DataFrame] = latest_per_id):
         self.spark = spark
         self.root = root
         self.schema = schema
+        self.latest = latest
 
     def versions(self) -> list:
         """Committed versions as (sequence, batch, path), oldest first; one small row each."""
+        return [version[:3] for version in self._commits()]
+
+    def _commits(self) -> list:
         try:
             log = self.spark.read.schema(_COMMIT_SCHEMA).parquet(os.path.join(self.root, "commits"))
             rows = log.collect()
@@ -133,7 +139,7 @@ class KeyedTable:
             if error.getCondition() != "PATH_NOT_FOUND":
                 raise
             return []
-        return sorted((r.seq, r.batch, r.path) for r in rows)
+        return sorted((r.seq, r.batch, r.path, bool(r.added)) for r in rows)
 
     def create_if_absent(self) -> None:
         """Create an empty first version unless the table already has one."""
@@ -141,21 +147,33 @@ class KeyedTable:
             self.write(self.spark.createDataFrame([], self.schema), batch=-1)
 
     def read(self) -> DataFrame:
-        found = self.versions()
-        if not found:
+        paths = []
+        for _, _, path, added in self._commits():
+            paths = [*paths, path] if added else [path]
+        if not paths:
             return self.spark.createDataFrame([], self.schema)
-        return self.spark.read.schema(self.schema).parquet(found[-1][2])
+        rows = self.spark.read.schema(self.schema).parquet(*paths)
+        return rows if len(paths) == 1 else self.latest(rows).select(*self.schema.names)
 
     def applied_batches(self) -> set:
         return {b for _, b, _ in self.versions() if b >= 0}
 
     def write(self, rows: DataFrame, batch: int = -1) -> None:
         """Write ``rows`` as the next version, then log it as committed."""
+        self._commit(rows, batch, added=False)
+
+    def append(self, rows: DataFrame, batch: int = -1) -> None:
+        """Upsert ``rows``: write the latest of each id as the next version, which adds to those before."""
+        if not self.versions():
+            self.create_if_absent()
+        self._commit(self.latest(rows), batch, added=True)
+
+    def _commit(self, rows: DataFrame, batch: int, added: bool) -> None:
         found = self.versions()
         seq = found[-1][0] + 1 if found else 1
         path = os.path.join(self.root, f"v{seq:08d}-b{batch}-{uuid.uuid4().hex[:12]}")
         rows.select(*[f.name for f in self.schema.fields]).write.mode("errorifexists").parquet(path)
-        entry = self.spark.createDataFrame([(seq, batch, path)], _COMMIT_SCHEMA)
+        entry = self.spark.createDataFrame([(seq, batch, path, added)], _COMMIT_SCHEMA)
         entry.coalesce(1).write.mode("append").parquet(os.path.join(self.root, "commits"))
 
 
@@ -164,5 +182,6 @@ _COMMIT_SCHEMA = T.StructType(
         T.StructField("seq", T.LongType()),
         T.StructField("batch", T.LongType()),
         T.StructField("path", T.StringType()),
+        T.StructField("added", T.BooleanType()),
     ]
 )

@@ -30,3 +30,13 @@ def test_keyed_table_versions(spark, tmp_path):
     table.write(rows, batch=3)
     assert table.applied_batches() == {3}
     assert [r.ingest_seq for r in table.read().collect()] == [5]
+
+
+def test_an_upsert_writes_only_its_own_rows(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path / "t"))
+    row = lambda key, seq: (key, f"sender {seq}", *(None,) * 9, seq)
+    table.write(spark.createDataFrame([row("1", 1), row("2", 5)], table.schema))
+    table.append(spark.createDataFrame([row("1", 2), row("2", 4), row("1", 3)], table.schema), batch=7)
+    assert sorted((r.idinteraccion, r.idorigen) for r in table.read().collect()) == [("1", "sender 3"), ("2", "sender 5")]
+    assert table.applied_batches() == {7}
+    assert spark.read.parquet(table.versions()[-1][2]).count() == 2
