@@ -25,6 +25,9 @@ from aulanet.sources.keyed import KEY, KeyedTable, clean_columns, merge_updates
 from aulanet.sources.tables import INTERACTION_COLUMNS, read_table
 from pyspark.sql import types as T
 
+#: Bytes of landed files that one micro-batch takes, or one file if that is larger.
+BATCH_BYTES = 1 << 30
+
 DEGREE_SCHEMA = T.StructType(
     [
         T.StructField("graph_id", T.StringType()),
@@ -52,14 +55,14 @@ def upsert_updates(table: KeyedTable):
     and several streams can feed one table."""
 
     def apply(batch: DataFrame, epoch: int) -> None:
-        table.write(merge_updates(table.read(), batch))
+        table.append(clean_columns(batch))
 
     return apply
 
 
 def merge_update_stream(spark: SparkSession, landing: str, schema, table: KeyedTable, checkpoint: str) -> None:
-    """Stream correction files from ``landing`` into ``table``, one file per micro-batch."""
-    stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(landing)
+    """Stream correction files from ``landing`` into ``table``, about ``BATCH_BYTES`` per micro-batch."""
+    stream = spark.readStream.schema(schema).option("maxBytesPerTrigger", BATCH_BYTES).parquet(landing)
     run_available(stream, upsert_updates(table), checkpoint)
 
 
@@ -80,7 +83,7 @@ def ingest_export_stream(spark: SparkSession, landing: str, root: str) -> KeyedT
 
     A batch delivered again adds only the bad lines that its first delivery didn't store."""
     quarantine = os.path.join(root, "quarantine")
-    table = KeyedTable(spark, os.path.join(root, "table"), schema=EXPORT_TABLE_SCHEMA)
+    table = KeyedTable(spark, os.path.join(root, "table"), schema=EXPORT_TABLE_SCHEMA, latest=latest_by_position)
     table.create_if_absent()
 
     def apply(batch: DataFrame, epoch: int) -> None:
@@ -91,12 +94,12 @@ def ingest_export_stream(spark: SparkSession, landing: str, root: str) -> KeyedT
         stored = spark.read.schema(bad.schema).parquet(quarantine).filter(F.col("epoch") == epoch)
         bad.join(stored, ["file_name", "line_no"], "left_anti").select(*bad.columns).write.mode("append").parquet(quarantine)
         fresh = tagged.filter(F.col("kind") == "valid").select(*INTERACTION_COLUMNS, "file_name", "line_no")
-        table.write(latest_by_position(table.read().unionByName(fresh)))
+        table.append(fresh)
         tagged.unpersist()
 
     stream = (
         spark.readStream.schema(csv_exports.FILE_SCHEMA)
-        .option("maxFilesPerTrigger", 1)
+        .option("maxBytesPerTrigger", BATCH_BYTES)
         .text(landing, wholetext=True)
     )
     run_available(stream, apply, os.path.join(root, "checkpoint"))
@@ -140,7 +143,7 @@ def degree_stream(spark: SparkSession, landing: str, schema, root: str) -> Keyed
         fresh = simple_degrees(simple_graph(rows)).select("graph_id", "node", "degree")
         kept = degrees.read().join(touched, "graph_id", "left_anti")
         degrees.write(kept.unionByName(fresh))
-        state.write(after)
+        state.append(clean_columns(batch))
         after.unpersist()
 
     stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(landing)

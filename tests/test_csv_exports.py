@@ -161,3 +161,13 @@ def test_stream_ingest_matches_batch_and_restarts(spark, data_dir, tmp_path):
     table = S.ingest_export_stream(spark, landing, root)
     batch = I.ingest_csv_exports_job(spark, folder)
     assert rows_of_spark(table.read().select(*batch.columns)) == rows_of_spark(batch)
+
+
+def test_a_stream_takes_many_small_files_at_once(spark, tmp_path):
+    header = ",".join(INTERACTION_COLUMNS)
+    lines = [(f"f{k}.csv", n, line) for k in range(3) for n, line in ((1, header), (2, f"{k},a,,b,,,,,1,2020-01-01,"))]
+    landing = str(tmp_path / "landing")
+    C.write_export_files(spark.createDataFrame(lines, "file_name string, line_no bigint, line string"), landing)
+    table = ingest_export_stream(spark, landing, str(tmp_path / "stream"))
+    assert sorted(r.idinteraccion for r in table.read().collect()) == ["0", "1", "2"]
+    assert len(table.versions()) == 2  # the empty table and one batch
