@@ -123,6 +123,14 @@ def test_news_of_random_messages(spark, most_pairs):
     assert rows_of_spark(got) == news_day_by_day(rows)
 
 
+@pytest.mark.parametrize("most_messages", [0, 20])
+def test_news_of_courses_of_all_sizes(spark, most_messages):
+    rnd = random.Random(4)
+    rows = [(f"g{min(rnd.randint(0, 4), 2)}", *(f"n{rnd.randint(0, 7)}" for _ in "ab"), date(2020, 1, rnd.randint(1, 9))) for _ in range(60)]
+    got = news_reach(spark.createDataFrame(rows, "graph_id string, src string, dst string, day date"), most_messages=most_messages)
+    assert rows_of_spark(got) == news_day_by_day(rows)
+
+
 def parsed(text):
     """Nodes by label and edges by their labels, with the data of each."""
     inside = "{http://graphml.graphdrawing.org/xmlns}"
