@@ -21,11 +21,16 @@ from aulanet.session import materialize
 
 #: Ties of the largest graph whose neighbour lists one task may hold: about 500 MB.
 MOST_TIES = 8_000_000
-#: Steps from node to neighbour that one task takes, all its searches together: less than a minute.
-TASK_STEPS = 1_000_000_000
-#: Steps and pairs that are in memory at once.
-BATCH_STEPS = 2_000_000
-BATCH_PAIRS = 500_000
+#: Steps from node to neighbour that one task takes, all its searches together: some seconds.
+TASK_STEPS = 300_000_000
+#: Pairs of one batch of searches in memory at once, and steps if their paths are counted.
+BATCH_PAIRS = 4_000_000
+BATCH_STEPS = 1_000_000
+#: Rows that leave a task at once.
+BATCH_ROWS = 100_000
+#: Distances up to which every level looks at all ties, for 64 searches at once.  Searches that go further are
+#: repeated one by one, following only the ties of what they found last.
+MOST_LEVELS = 32
 
 PROFILE_SCHEMA = "graph_id string, node string, component string, at_hops array<bigint>, dependency double"
 PAIRS_SCHEMA = "graph_id string, source string, target string, hops bigint"
@@ -40,15 +45,35 @@ def neighbour_lists(simple: DataFrame) -> DataFrame:
 
 def _graph(rows: pa.Table) -> tuple:
     """A graph's nodes in code-point order, those to start from, and its neighbour lists as numbers:
-    where each node's list begins, its length, and all lists in one array."""
+    where each node's list begins, its length, and all lists in one array.  A node without neighbours lists itself."""
     rows = rows.take(pc.sort_indices(rows["node"])).combine_chunks()
     nodes, others = rows["node"].combine_chunks(), rows["others"].combine_chunks()
     degrees = pc.list_value_length(others).to_numpy(zero_copy_only=False).astype(np.int64)
     neighbours = pc.index_in(others.flatten(), value_set=nodes).to_numpy(zero_copy_only=False).astype(np.int64)
+    alone = np.flatnonzero(degrees == 0)
+    neighbours = np.insert(neighbours, (np.cumsum(degrees) - degrees)[alone], alone)
+    degrees[alone] = 1
     starts = np.flatnonzero(rows["starts"].to_numpy())
     return nodes, starts, np.cumsum(degrees) - degrees, degrees, neighbours
 
 
+def _near_pairs(starts: np.ndarray, begins: np.ndarray, neighbours: np.ndarray) -> list:
+    """The pairs (place in ``starts``, node) at each distance from 0 to ``MOST_LEVELS``.
+
+    Up to 64 searches go together: a node's number has one bit for each search that reached it.
+    """
+    found = np.zeros((len(begins), 64), np.uint8)
+    found[starts, np.arange(len(starts))] = 1
+    new = np.packbits(found, axis=1).view(np.uint64).ravel()
+    reached, levels = new, []
+    while new.any() and len(levels) <= MOST_LEVELS:
+        node, place = np.nonzero(np.unpackbits(new.view(np.uint8).reshape(-1, 8), axis=1, count=len(starts)))
+        levels.append((place, node))
+        new = np.bitwise_or.reduceat(new[neighbours], begins) & ~reached
+        reached = reached | new
+    return levels
+
+
 def _levels(starts: np.ndarray, begins: np.ndarray, degrees: np.ndarray, neighbours: np.ndarray) -> Iterator[tuple]:
     """(found, from_, to) for each distance from 0.  A pair is the number start * nodes + node;
     ``found`` are the pairs at this distance, ``from_`` and ``to`` the steps that led to them."""
@@ -83,9 +108,27 @@ def _dependencies(levels: list, size: int) -> np.ndarray:
     return paths * onward
 
 
-def _batches(starts: np.ndarray, degrees: np.ndarray) -> list:
-    size = max(1, min(BATCH_PAIRS // len(degrees), BATCH_STEPS // max(1, int(degrees.sum()))))
-    return [starts[k : k + size] for k in range(0, len(starts), size)]
+def _batches(starts: np.ndarray, size: int) -> Iterator[np.ndarray]:
+    return (starts[k : k + max(1, size)] for k in range(0, len(starts), max(1, size)))
+
+
+def _searched(starts: np.ndarray, begins: np.ndarray, degrees: np.ndarray, neighbours: np.ndarray) -> Iterator[tuple]:
+    """(batch, levels) for batches of the starts: the pairs (place in the batch, node) at each distance from 0."""
+    n = len(begins)
+    for batch in _batches(starts, min(64, BATCH_PAIRS // n)):
+        levels = _near_pairs(batch, begins, neighbours)
+        if len(levels) > MOST_LEVELS:
+            levels = [np.divmod(found, n) for found, _, _ in _levels(batch, begins, degrees, neighbours)]
+        yield batch, levels
+
+
+def _followed(starts: np.ndarray, dependency: np.ndarray, *graph: np.ndarray) -> Iterator[tuple]:
+    """Like ``_searched``, and adds to ``dependency`` how much of the shortest paths lead on through each node."""
+    n = len(dependency)
+    for batch in _batches(starts, min(BATCH_STEPS // n, BATCH_STEPS // len(graph[-1]))):
+        levels = list(_levels(batch, *graph))
+        dependency += _dependencies(levels, len(batch) * n).reshape(-1, n).sum(axis=0)
+        yield batch, [np.divmod(found, n) for found, _, _ in levels]
 
 
 def _profiles(between: bool):
@@ -95,17 +138,14 @@ def _profiles(between: bool):
         nodes, starts, *graph = _graph(rows)
         n = len(nodes)
         first, counts, dependency = np.full(n, -1), [None] * n, np.zeros(n)
-        for batch in _batches(starts, graph[1]):
-            levels = list(_levels(batch, *graph))
+        for batch, levels in _followed(starts, dependency, *graph) if between else _searched(starts, *graph):
             lowest, at_hops = np.full(len(batch), n), []
-            for found, _, _ in levels:
-                np.minimum.at(lowest, found // n, found % n)
-                at_hops.append(np.bincount(found // n, minlength=len(batch)))
+            for place, node in levels:
+                np.minimum.at(lowest, place, node)
+                at_hops.append(np.bincount(place, minlength=len(batch)))
             first[batch] = lowest
             for start, row in zip(batch.tolist(), np.array(at_hops).T, strict=True):
                 counts[start] = row[row > 0]
-            if between:
-                dependency += _dependencies(levels, len(batch) * n).reshape(-1, n).sum(axis=0)
         component = nodes.take(pa.array(first, mask=first < 0))
         columns = [pa.repeat(key[0], n), nodes, component, pa.array(counts, pa.list_(pa.int64())), pa.array(dependency)]
         return pa.table(columns, ["graph_id", "node", "component", "at_hops", "dependency"])
@@ -116,10 +156,13 @@ def _profiles(between: bool):
 def _pairs(key: tuple, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The pairs that a task's searches find, in rows of ``PAIRS_SCHEMA``."""
     nodes, starts, *graph = _graph(pa.Table.from_batches(batches))
-    for batch in _batches(starts, graph[1]):
-        for hops, (found, _, _) in enumerate(_levels(batch, *graph)):
-            source, target = nodes.take(pa.array(batch[found // len(nodes)])), nodes.take(pa.array(found % len(nodes)))
-            columns = [pa.repeat(key[0], len(found)), source, target, pa.repeat(pa.scalar(hops, pa.int64()), len(found))]
+    for batch, levels in _searched(starts, *graph):
+        place, node = (np.concatenate(part) for part in zip(*levels, strict=True))
+        hops = np.repeat(np.arange(len(levels)), [len(found) for found, _ in levels])
+        for k in range(0, len(hops), BATCH_ROWS):
+            part = slice(k, k + BATCH_ROWS)
+            source, target = nodes.take(pa.array(batch[place[part]])), nodes.take(pa.array(node[part]))
+            columns = [pa.repeat(key[0], len(source)), source, target, pa.array(hops[part])]
             yield pa.RecordBatch.from_arrays(columns, ["graph_id", "source", "target", "hops"])
 
 

@@ -4,7 +4,7 @@ import random
 
 import pytest
 
-from aulanet.operators.graph_search import Searches
+from aulanet.operators.graph_search import MOST_LEVELS, Searches
 from aulanet.operators.pagerank import undirected_pagerank
 from aulanet.operators.paths import all_hop_distribution, all_pairs_hops, closeness_metric, summarise_pairs
 from aulanet.plans.metrics import path_metrics
@@ -48,3 +48,19 @@ def test_ranks_do_not_depend_on_graph_sizes(graphs, rounds):
     for got in (ranks, stats):
         assert got[0].keys() == got[1].keys()
         assert all(row == [v if v is None else pytest.approx(v) for v in got[1][key]] for key, row in got[0].items())
+
+
+def test_chains_longer_than_joint_searches_go(spark):
+    last = MOST_LEVELS + 9
+    chain = spark.createDataFrame([("c", f"{k:03d}", f"{k + 1:03d}") for k in range(last)], "graph_id string, node_a string, node_b string")
+    hops = {(r.source, r.target): r.hops for r in all_pairs_hops(chain).collect()}
+    assert hops == {(f"{a:03d}", f"{b:03d}"): abs(a - b) for a in range(last + 1) for b in range(last + 1)}
+    farthest = {r.node: len(r.at_hops) - 1 for r in Searches(chain).profiles().collect()}
+    assert farthest == {f"{k:03d}": max(k, last - k) for k in range(last + 1)}
+
+
+def test_a_course_of_thousands_is_shared_by_several_tasks(spark):
+    # 12,000 participants in touch with the same six, so their searches take about 1.7 billion steps.
+    nodes = spark.range(12_000).selectExpr("'c' AS graph_id", "explode(sequence(1, 6)) AS hub", "id")
+    star = nodes.selectExpr("graph_id", "concat('h', hub) AS node_a", "concat('p', id) AS node_b")
+    assert Searches(star)._tasks._df.select("task").distinct().count() >= 5
