@@ -77,14 +77,16 @@ def pack_attributes(keyed: DataFrame, keys: dict = ATTRIBUTE_KEYS) -> DataFrame:
 
 def duplicate_report(log: DataFrame) -> DataFrame:
     """Ids, as they are spelled, written more than once in a raw log: writes, versions, course change, first and last seq."""
-    rows = log.select(KEY, "ingest_seq", clean_text("idcurso").alias("course"))
-    course_values = F.count_distinct("course") + F.max(F.col("course").isNull().cast("int"))
+    # Each course is a number here, as groups of fixed width need a third of the memory of distinct texts.
+    course = clean_text("idcurso")
+    rows = log.select(KEY, "ingest_seq", F.xxhash64(course.isNull(), course).alias("course"))
+    writes = rows.groupBy(KEY, "ingest_seq").agg(F.count(F.lit(1)).alias("n"), F.min("course").alias("low"), F.max("course").alias("high"))
     return (
-        rows.groupBy(KEY)
+        writes.groupBy(KEY)
         .agg(
-            F.count(F.lit(1)).alias("writes"),
-            F.count_distinct("ingest_seq").alias("versions"),
-            (course_values > 1).alias("changed_course"),
+            F.sum("n").alias("writes"),
+            F.count("ingest_seq").alias("versions"),
+            (F.min("low") != F.max("high")).alias("changed_course"),
             F.min("ingest_seq").alias("first_seq"),
             F.max("ingest_seq").alias("last_seq"),
         )
