@@ -1,5 +1,6 @@
 """Jobs over the write log that need no texts, or only once, leave them out of their groups."""
 
+from aulanet.plans.ingest_jobs import TIE_COLUMNS, keyed_after, keyed_before, ties_after, ties_before
 from aulanet.sources.keyed import duplicate_report
 from aulanet.sources.tables import INTERACTION_COLUMNS
 from sqlcheck import rows_of_spark
@@ -15,6 +16,17 @@ def _plan(df):
     return df._jdf.queryExecution().optimizedPlan().toString()
 
 
+def test_ties_are_those_of_the_keyed_table(spark, tmp_path):
+    log = [{"idinteraccion": "1", "idorigen": " a", "iddestino": "b", "idcurso": "7", "ingest_seq": 1}, {"idinteraccion": "2", "idorigen": "a", "idcurso": "7", "ingest_seq": 2}]
+    moved = {"idinteraccion": "1", "idorigen": "a", "iddestino": "c ", "idcurso": "8", "ingest_seq": 3}
+    _writes(spark, *log, log[0]).write.parquet(str(tmp_path / "interaction_log.parquet"))
+    _writes(spark, moved, moved).write.parquet(str(tmp_path / "interaction_updates.parquet"))
+    for ties, keyed in ((ties_before, keyed_before), (ties_after, keyed_after)):
+        got = ties(spark, str(tmp_path))
+        assert rows_of_spark(got.select(TIE_COLUMNS)) == rows_of_spark(keyed(spark, str(tmp_path)).select(TIE_COLUMNS))
+        assert "valorinteraccion" not in _plan(got).split("Relation")[0]
+
+
 def test_duplicates_are_counted_without_copies_of_rows(spark):
     log = _writes(
         spark,
