@@ -2,7 +2,8 @@
 
 Writes are compared with the one before them in spans of sequence numbers, so that an interaction
 written very often is worked on by several tasks.  Only one row for each span goes to the whole
-interaction.
+interaction.  What is compared is a 64-bit hash of each write, so the texts are moved once to find
+repeated writes and once to meet their version.
 """
 
 from __future__ import annotations
@@ -10,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from aulanet.session import materialize
 from aulanet.sources.keyed import KEY, clean_columns
 from aulanet.sources.tables import INTERACTION_COLUMNS
 
@@ -22,28 +24,17 @@ def _by_id() -> Window:
     return Window.partitionBy(KEY).orderBy("span")
 
 
-def _joined(rows: DataFrame, spans: DataFrame) -> DataFrame:
-    """``rows`` with the columns of their interaction's span; NULL ids are equal."""
-    same = F.col(f"r.{KEY}").eqNullSafe(F.col(f"s.{KEY}")) & (F.col("r.span") == F.col("s.span"))
-    extra = [c for c in spans.columns if c not in (KEY, "span")]
-    return rows.alias("r").join(spans.alias("s"), same).select("r.*", *[f"s.{c}" for c in extra])
-
-
-def version_history(writes: DataFrame, span: int = SPAN) -> DataFrame:
-    """(idinteraccion, version, ten columns, valid_from, valid_to) from raw writes in any order.
-
-    A write starts a new version if it changes a cleaned column.  ``valid_from`` is its ``ingest_seq`` and
-    ``valid_to`` that of the next version's, or NULL while it is current.  Repeated writes change nothing.
-    """
-    rows = clean_columns(writes).groupBy(KEY, "ingest_seq").agg(F.max(F.struct(*_STATE)).alias("state"))
-    rows = rows.withColumn("span", F.floor(F.col("ingest_seq") / span))
+def _version_starts(writes: DataFrame, span: int) -> DataFrame:
+    """(idinteraccion, ingest_seq, version, valid_to) for each write that starts a version, from (idinteraccion, ingest_seq, mark)."""
+    writes = writes.withColumn("span", F.floor(F.col("ingest_seq") / span))
     in_span = Window.partitionBy(KEY, "span").orderBy("ingest_seq")
 
-    ends = rows.groupBy(KEY, "span").agg(F.max_by("state", "ingest_seq").alias("last"))
-    ends = ends.select(KEY, "span", F.lag("last").over(_by_id()).alias("span_before"))
-    compared = _joined(rows.withColumn("before", F.lag("state").over(in_span)), ends)
+    ends = writes.groupBy(KEY, "span").agg(F.max(F.struct("ingest_seq", "mark")).alias("last"))
+    ends = ends.select(KEY, "span", F.lag("last.mark").over(_by_id()).alias("span_before"))
+    compared = writes.withColumn("before", F.lag("mark").over(in_span)).join(ends, [KEY, "span"])
     before = F.coalesce("before", "span_before")
-    starts = compared.filter(before.isNull() | (before != F.col("state"))).select(KEY, "span", "ingest_seq", "state")
+    starts = compared.filter(before.isNull() | (before != F.col("mark"))).select(KEY, "span", "ingest_seq")
+    starts, _ = materialize(starts, "version-starts")
 
     sizes = starts.groupBy(KEY, "span").agg(F.count(F.lit(1)).alias("n"), F.min("ingest_seq").alias("first"))
     sizes = sizes.select(
@@ -53,12 +44,30 @@ def version_history(writes: DataFrame, span: int = SPAN) -> DataFrame:
         F.lead("first").over(_by_id()).alias("next_span"),
     )
     placed = starts.withColumn("place", F.row_number().over(in_span)).withColumn("next", F.lead("ingest_seq").over(in_span))
-    return _joined(placed, sizes).select(
-        KEY,
-        (F.col("earlier") + F.col("place")).alias("version"),
+    return placed.join(sizes, [KEY, "span"]).select(
+        KEY, "ingest_seq", (F.col("earlier") + F.col("place")).alias("version"), F.coalesce("next", "next_span").alias("valid_to")
+    )
+
+
+def version_history(writes: DataFrame, span: int = SPAN) -> DataFrame:
+    """(idinteraccion, version, ten columns, valid_from, valid_to) from raw writes in any order.
+
+    A write starts a new version if it changes a cleaned column.  ``valid_from`` is its ``ingest_seq`` and
+    ``valid_to`` that of the next version's, or NULL while it is current.  Repeated writes change nothing.
+    """
+    # Cleaned text is never empty, so '' can stand for a NULL id in groups and joins.
+    rows = clean_columns(writes).filter("ingest_seq IS NOT NULL").withColumn(KEY, F.coalesce(KEY, F.lit("")))
+    rows = rows.groupBy(KEY, "ingest_seq").agg(F.max(F.struct(*_STATE)).alias("state"))
+    rows, _ = materialize(rows, "writes")
+    # A hash leaves NULLs out, so each column is preceded by whether it is one.
+    mark = F.xxhash64(*[part for c in _STATE for part in (F.col(f"state.{c}").isNull(), F.col(f"state.{c}"))])
+    starts = _version_starts(rows.select(KEY, "ingest_seq", mark.alias("mark")), span)
+    return rows.join(starts, [KEY, "ingest_seq"]).select(
+        F.nullif(F.col(KEY), F.lit("")).alias(KEY),
+        "version",
         *[F.col(f"state.{c}").alias(c) for c in _STATE],
         F.col("ingest_seq").alias("valid_from"),
-        F.coalesce("next", "next_span").alias("valid_to"),
+        "valid_to",
     )
 
 

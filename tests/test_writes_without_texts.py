@@ -1,6 +1,7 @@
 """Jobs over the write log that need no texts, or only once, leave them out of their groups."""
 
 from aulanet.plans.ingest_jobs import TIE_COLUMNS, keyed_after, keyed_before, ties_after, ties_before
+from aulanet.sources.history import version_history
 from aulanet.sources.keyed import duplicate_report
 from aulanet.sources.tables import INTERACTION_COLUMNS
 from sqlcheck import rows_of_spark
@@ -38,3 +39,19 @@ def test_duplicates_are_counted_without_copies_of_rows(spark):
     report = duplicate_report(log)
     assert rows_of_spark(report) == [("1", 2, 1, False, 5, 5), ("2", 3, 2, True, 1, 2), ("3", 2, 2, False, 3, 4)]
     assert "Expand" not in _plan(report)
+
+
+def test_history_sees_a_value_that_changes_its_column(spark):
+    writes = _writes(
+        spark,
+        {"idinteraccion": "1", "idorigen": "a", "ingest_seq": 1},
+        {"idinteraccion": "1", "iddestino": "a", "ingest_seq": 2},
+        {"idinteraccion": "1", "iddestino": " a", "ingest_seq": 3},
+        {"idinteraccion": "null", "iddestino": "a", "ingest_seq": 4},
+    )
+    history = version_history(writes)
+    assert rows_of_spark(history.select("idinteraccion", "version", "idorigen", "iddestino", "valid_from", "valid_to")) == sorted(
+        [("1", 1, "a", None, 1, 2), ("1", 2, None, "a", 2, None), (None, 1, None, "a", 4, None)], key=repr
+    )
+    # The texts are grouped once and written; what follows reads them from there.
+    assert "max(struct" not in _plan(history)
