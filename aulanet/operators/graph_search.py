@@ -23,9 +23,11 @@ from aulanet.session import materialize
 MOST_TIES = 8_000_000
 #: Steps from node to neighbour that one task takes, all its searches together: some seconds.
 TASK_STEPS = 300_000_000
-#: Pairs of one batch of searches in memory at once, and steps if their paths are counted.
+#: Pairs of one batch of searches in memory at once, and steps if they are taken one by one.
 BATCH_PAIRS = 4_000_000
 BATCH_STEPS = 1_000_000
+#: Neighbours listed by the largest graph in which paths from many nodes are counted together.
+FEW_NEIGHBOURS = 2_000
 #: Rows that leave a task at once.
 BATCH_ROWS = 100_000
 #: Distances up to which every level looks at all ties, for 64 searches at once.  Searches that go further are
@@ -57,21 +59,22 @@ def _graph(rows: pa.Table) -> tuple:
     return nodes, starts, np.cumsum(degrees) - degrees, degrees, neighbours
 
 
-def _near_pairs(starts: np.ndarray, begins: np.ndarray, neighbours: np.ndarray) -> list:
-    """The pairs (place in ``starts``, node) at each distance from 0 to ``MOST_LEVELS``.
+def _near_hops(starts: np.ndarray, begins: np.ndarray, neighbours: np.ndarray) -> np.ndarray | None:
+    """The distance of each node from each of up to 64 starts, -1 if there is no way, or None if one is over ``MOST_LEVELS``.
 
-    Up to 64 searches go together: a node's number has one bit for each search that reached it.
+    The searches go together: a node's number has one bit for each search that reached it.
     """
     found = np.zeros((len(begins), 64), np.uint8)
     found[starts, np.arange(len(starts))] = 1
-    new = np.packbits(found, axis=1).view(np.uint64).ravel()
-    reached, levels = new, []
-    while new.any() and len(levels) <= MOST_LEVELS:
-        node, place = np.nonzero(np.unpackbits(new.view(np.uint8).reshape(-1, 8), axis=1, count=len(starts)))
-        levels.append((place, node))
+    new = reached = np.packbits(found, axis=1).view(np.uint64).ravel()
+    hops, level = np.full(found.shape, -1, np.int8), 0
+    while new.any():
+        if level > MOST_LEVELS:
+            return None
+        hops += np.unpackbits(new.view(np.uint8).reshape(-1, 8), axis=1).view(np.int8) * np.int8(level + 1)
         new = np.bitwise_or.reduceat(new[neighbours], begins) & ~reached
-        reached = reached | new
-    return levels
+        reached, level = reached | new, level + 1
+    return np.ascontiguousarray(hops[:, : len(starts)].T)
 
 
 def _levels(starts: np.ndarray, begins: np.ndarray, degrees: np.ndarray, neighbours: np.ndarray) -> Iterator[tuple]:
@@ -108,27 +111,57 @@ def _dependencies(levels: list, size: int) -> np.ndarray:
     return paths * onward
 
 
+def _dependency(start: int, hops: np.ndarray, nodes: np.ndarray, degrees: np.ndarray, neighbours: np.ndarray) -> np.ndarray:
+    """How much of the shortest paths from one node lead on through each node, given all distances from it.
+
+    Most ties join nodes that are equally far, so few of them are on a shortest path.  ``nodes`` has the owner of each neighbour.
+    """
+    n = len(hops)
+    onward = np.flatnonzero(np.take(hops, neighbours, mode="clip") == np.repeat(hops + np.int8(1), degrees))
+    from_, to = nodes[onward], neighbours[onward]
+    level = hops[from_]
+    order, ends = np.argsort(level, kind="stable"), np.cumsum(np.bincount(level)).tolist()
+    from_, to = from_[order], to[order]
+    steps = [(from_[a:b], to[a:b]) for a, b in zip([0, *ends], ends, strict=False)]
+    paths = np.zeros(n)
+    paths[start] = 1
+    for a, b in steps:
+        paths += np.bincount(b, paths[a], minlength=n)
+    own = np.divide(1, paths, out=np.zeros(n), where=paths > 0)
+    share = own.copy()
+    for a, b in steps[:0:-1]:
+        share += np.bincount(a, share[b], minlength=n)
+    return paths * (share - own)
+
+
 def _batches(starts: np.ndarray, size: int) -> Iterator[np.ndarray]:
     return (starts[k : k + max(1, size)] for k in range(0, len(starts), max(1, size)))
 
 
-def _searched(starts: np.ndarray, begins: np.ndarray, degrees: np.ndarray, neighbours: np.ndarray) -> Iterator[tuple]:
-    """(batch, levels) for batches of the starts: the pairs (place in the batch, node) at each distance from 0."""
+def _searched(starts: np.ndarray, begins: np.ndarray, degrees: np.ndarray, neighbours: np.ndarray, dependency: np.ndarray | None = None) -> Iterator[tuple]:
+    """(batch, hops) for batches of the starts: the distance of each node from each start, -1 if there is no way.
+
+    Adds to ``dependency``, if it is given, how much of the shortest paths lead on through each node.
+    """
     n = len(begins)
+    nodes = np.repeat(np.arange(n), degrees)
     for batch in _batches(starts, min(64, BATCH_PAIRS // n)):
-        levels = _near_pairs(batch, begins, neighbours)
-        if len(levels) > MOST_LEVELS:
-            levels = [np.divmod(found, n) for found, _, _ in _levels(batch, begins, degrees, neighbours)]
-        yield batch, levels
-
-
-def _followed(starts: np.ndarray, dependency: np.ndarray, *graph: np.ndarray) -> Iterator[tuple]:
-    """Like ``_searched``, and adds to ``dependency`` how much of the shortest paths lead on through each node."""
-    n = len(dependency)
-    for batch in _batches(starts, min(BATCH_STEPS // n, BATCH_STEPS // len(graph[-1]))):
-        levels = list(_levels(batch, *graph))
-        dependency += _dependencies(levels, len(batch) * n).reshape(-1, n).sum(axis=0)
-        yield batch, [np.divmod(found, n) for found, _, _ in levels]
+        joint = dependency is None or len(neighbours) > FEW_NEIGHBOURS
+        hops = _near_hops(batch, begins, neighbours) if joint else None
+        if hops is not None:
+            if dependency is not None:
+                for start, row in zip(batch.tolist(), hops, strict=True):
+                    dependency += _dependency(start, row, nodes, degrees, neighbours)
+            yield batch, hops
+            continue
+        for part in _batches(batch, BATCH_STEPS // max(n, len(neighbours))):
+            levels = list(_levels(part, begins, degrees, neighbours))
+            hops = np.full(len(part) * n, -1)
+            for level, (found, _, _) in enumerate(levels):
+                hops[found] = level
+            if dependency is not None:
+                dependency += _dependencies(levels, len(hops)).reshape(-1, n).sum(axis=0)
+            yield part, hops.reshape(-1, n)
 
 
 def _profiles(between: bool):
@@ -138,14 +171,10 @@ def _profiles(between: bool):
         nodes, starts, *graph = _graph(rows)
         n = len(nodes)
         first, counts, dependency = np.full(n, -1), [None] * n, np.zeros(n)
-        for batch, levels in _followed(starts, dependency, *graph) if between else _searched(starts, *graph):
-            lowest, at_hops = np.full(len(batch), n), []
-            for place, node in levels:
-                np.minimum.at(lowest, place, node)
-                at_hops.append(np.bincount(place, minlength=len(batch)))
-            first[batch] = lowest
-            for start, row in zip(batch.tolist(), np.array(at_hops).T, strict=True):
-                counts[start] = row[row > 0]
+        for batch, hops in _searched(starts, *graph, dependency if between else None):
+            first[batch] = (hops >= 0).argmax(axis=1)
+            for start, row in zip(batch.tolist(), hops, strict=True):
+                counts[start] = np.bincount(row + 1)[1:]
         component = nodes.take(pa.array(first, mask=first < 0))
         columns = [pa.repeat(key[0], n), nodes, component, pa.array(counts, pa.list_(pa.int64())), pa.array(dependency)]
         return pa.table(columns, ["graph_id", "node", "component", "at_hops", "dependency"])
@@ -156,9 +185,9 @@ def _profiles(between: bool):
 def _pairs(key: tuple, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The pairs that a task's searches find, in rows of ``PAIRS_SCHEMA``."""
     nodes, starts, *graph = _graph(pa.Table.from_batches(batches))
-    for batch, levels in _searched(starts, *graph):
-        place, node = (np.concatenate(part) for part in zip(*levels, strict=True))
-        hops = np.repeat(np.arange(len(levels)), [len(found) for found, _ in levels])
+    for batch, found in _searched(starts, *graph):
+        place, node = np.nonzero(found >= 0)
+        hops = found[place, node].astype(np.int64)
         for k in range(0, len(hops), BATCH_ROWS):
             part = slice(k, k + BATCH_ROWS)
             source, target = nodes.take(pa.array(batch[place[part]])), nodes.take(pa.array(node[part]))

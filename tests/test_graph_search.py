@@ -1,10 +1,12 @@
 """Searches inside tasks against the level-by-level joins, on random graphs with loops and several parts."""
 
 import random
+import tracemalloc
 
+import numpy as np
 import pytest
 
-from aulanet.operators.graph_search import MOST_LEVELS, Searches
+from aulanet.operators.graph_search import FEW_NEIGHBOURS, MOST_LEVELS, Searches, _dependencies, _levels, _searched
 from aulanet.operators.pagerank import undirected_pagerank
 from aulanet.operators.paths import all_hop_distribution, all_pairs_hops, closeness_metric, summarise_pairs
 from aulanet.plans.metrics import path_metrics
@@ -64,3 +66,32 @@ def test_a_course_of_thousands_is_shared_by_several_tasks(spark):
     nodes = spark.range(12_000).selectExpr("'c' AS graph_id", "explode(sequence(1, 6)) AS hub", "id")
     star = nodes.selectExpr("graph_id", "concat('h', hub) AS node_a", "concat('p', id) AS node_b")
     assert Searches(star)._tasks._df.select("task").distinct().count() >= 5
+
+
+def _ring(nodes, ties, seed):
+    """Where each node's neighbours begin, how many it has, and all of them, in a ring with random ties across."""
+    pick = np.random.default_rng(seed)
+    a, b = np.append(np.arange(nodes), pick.integers(0, nodes, ties)), np.append(np.roll(np.arange(nodes), 1), pick.integers(0, nodes, ties))
+    a, b = a[a != b], b[a != b]
+    from_, to = np.divmod(np.unique(np.append(a * nodes + b, b * nodes + a)), nodes)
+    degrees = np.bincount(from_)
+    return np.cumsum(degrees) - degrees, degrees, to
+
+
+def test_shortest_paths_of_a_larger_graph_are_counted_alike():
+    graph = _ring(700, 1500, 3)
+    assert len(graph[-1]) > FEW_NEIGHBOURS
+    levels = list(_levels(np.arange(700), *graph))
+    found = np.zeros(700)
+    hops = np.concatenate([part for _, part in _searched(np.arange(700), *graph, found)])
+    assert found == pytest.approx(_dependencies(levels, 700 * 700).reshape(700, 700).sum(axis=0))
+    assert all((hops.ravel()[pairs] == k).all() for k, (pairs, _, _) in enumerate(levels))
+
+
+def test_distances_take_little_memory():
+    graph = _ring(40_000, 200_000, 4)
+    tracemalloc.start()
+    batches = sum(1 for _ in _searched(np.arange(64), *graph))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert batches == 1 and peak < 25e6  # a pair's two numbers alone would take 41 MB
