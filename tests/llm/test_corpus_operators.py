@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from aulanet.llm.archives import read_archives, stored_members, write_archives
 from aulanet.llm.components import connected_components
 from aulanet.llm.fingerprints import fingerprint_documents, fingerprints, likeness, with_next
-from aulanet.llm.language_model import score_documents
+from aulanet.llm.language_model import CLASSES, CODE_BITS, CONTEXTS, Mixer, fit_mixer, score_documents, tree
 from aulanet.llm.mixing import mix_sources
 from aulanet.llm.near_duplicates import near_duplicates
 from aulanet.llm.neighbours import nearest_neighbours
@@ -110,6 +110,13 @@ def test_language_scores(docs, texts):
     assert len({r.score for r in rows if texts[r.doc_id] in (None, "", "  \n")}) == 1
 
 
+def test_mixer_learns_from_every_document(spark):
+    texts = spark.range(5000).selectExpr("concat_ws(' ', 'word', id, id % 7) AS text")
+    mixer = fit_mixer(texts, tree(np.full((len(CONTEXTS), CLASSES, 1 << CODE_BITS), 20)))
+    seen = (mixer.steps - Mixer().steps)[1].sum(axis=1)
+    assert seen.tolist() == [5000 * 4] * CODE_BITS  # three words and the end, in each document
+
+
 def test_fingerprints(docs, texts):
     order = sorted(texts)
     after = dict(zip(order, order[1:] + order[:1]))
