@@ -1,16 +1,20 @@
 """Growth of course networks: who joins, which ties form, and how the parts grow together, month by month.
 
-Every participant and tie counts from its first month.  The size of the largest connected part is found
-for all months at once, by halving the time span again and again.  The second half of a span starts from
+Every participant and tie counts from its first month.  In a course of up to ``MOST_TIES`` ties, one task joins
+parts tie by tie, in the order of months.  In larger courses the size of the largest connected part is found
+for all months at once by joins, by halving the time span again and again.  The second half of a span starts from
 the parts that the first half's ties left, each as one node, and keeps only ties between different parts.
 So every tie is looked at once for each halving, not once for each month that follows it.
 """
 
 from __future__ import annotations
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from aulanet.operators.graph_search import MOST_TIES
 from aulanet.operators.paths import connected_components
 from aulanet.session import materialize
 
@@ -21,8 +25,41 @@ def _joined(ties: DataFrame, sizes: DataFrame) -> DataFrame:
     return sizes.join(parts, ["graph_id", "node"], "left").select("graph_id", "node", F.coalesce("component", "node").alias("part"), "size")
 
 
-def _largest_parts(ties: DataFrame) -> DataFrame:
+def _joined_tie_by_tie(key: tuple, ties: pa.Table) -> pa.Table:
+    """(graph_id, month, largest_part) for each month with new ties of one course (graph_id, node_a, node_b, month)."""
+    ends = pa.chunked_array([*ties["node_a"].chunks, *ties["node_b"].chunks]).combine_chunks().dictionary_encode()
+    days = ties["month"].cast(pa.int32()).to_numpy()
+    order = np.argsort(days, kind="stable")
+    a, b = (half[order] for half in np.split(ends.indices.to_numpy(), 2))
+    joined, sizes, most, largest = list(range(len(ends.dictionary))), [1] * len(ends.dictionary), 1, {}
+
+    def part(node: int) -> int:
+        while joined[node] != node:
+            joined[node] = node = joined[joined[node]]
+        return node
+
+    for one, other, day in zip(memoryview(a), memoryview(b), memoryview(days[order]), strict=True):
+        small, big = sorted((part(one), part(other)), key=sizes.__getitem__)
+        if small != big:
+            joined[small] = big
+            sizes[big] += sizes[small]
+            most = max(most, sizes[big])
+        largest[day] = most
+    months = pa.array(largest.keys(), pa.int32()).cast(pa.date32())
+    return pa.table([pa.repeat(key[0], len(months)), months, pa.array(largest.values(), pa.int64())], ["graph_id", "month", "largest_part"])
+
+
+def _largest_parts(ties: DataFrame, most_ties: int) -> DataFrame:
     """(graph_id, month, largest_part) for each course and month with new ties, from (graph_id, node_a, node_b, month)."""
+    large = ties.groupBy("graph_id").agg(F.count(F.lit(1)).alias("ties")).filter(F.col("ties") > most_ties)
+    large, seen = materialize(large.select("graph_id"), "large-graphs", graphs=F.count(F.lit(1)))
+    small = ties.join(large, "graph_id", "left_anti") if seen["graphs"] else ties
+    found = small.groupBy("graph_id").applyInArrow(_joined_tie_by_tie, "graph_id string, month date, largest_part bigint")
+    return found.unionByName(_halved_spans(ties.join(large, "graph_id", "left_semi"))) if seen["graphs"] else found
+
+
+def _halved_spans(ties: DataFrame) -> DataFrame:
+    """``_largest_parts`` by joins, all courses and months at once."""
     start, end = ties.agg(F.min("month"), F.max("month")).first()
     number = lambda month: F.year(month) * 12 + F.month(month)
     offset = start.year * 12 + start.month if start else 0
@@ -59,7 +96,7 @@ def _largest_parts(ties: DataFrame) -> DataFrame:
     return months.select(F.col("course").alias("graph_id"), month.alias("month"), F.greatest("before", "most").alias("largest_part"))
 
 
-def network_growth(interactions: DataFrame) -> DataFrame:
+def network_growth(interactions: DataFrame, most_ties: int = MOST_TIES) -> DataFrame:
     """(graph_id, month, participants, new_participants, ties, new_ties, largest_part) from (graph_id, src, dst, day).
 
     A course has a row for every month from its first to its last interaction.  Its network at a month's end is the
@@ -75,7 +112,7 @@ def network_growth(interactions: DataFrame) -> DataFrame:
     joined = members.groupBy("graph_id", "month").agg(F.count(F.lit(1)).alias("new_participants"))
     tied = ties.groupBy("graph_id", "month").agg(F.count(F.lit(1)).alias("new_ties"))
     out = months
-    for new in (joined, tied, _largest_parts(ties)):
+    for new in (joined, tied, _largest_parts(ties, most_ties)):
         out = out.join(new, ["graph_id", "month"], "left")
     so_far = Window.partitionBy("graph_id").orderBy("month")
     new = {c: F.coalesce(c, F.lit(0)).cast("bigint") for c in ("new_participants", "new_ties")}

@@ -58,9 +58,9 @@ def ties_before(spark: SparkSession, folder: str) -> DataFrame:
     return latest_per_id(clean_columns(read_table(spark, folder, "interaction_log")).select(TIE_COLUMNS))
 
 
-def ties_after(spark: SparkSession, folder: str) -> DataFrame:
-    """Course, sender and recipient in ``keyed_after``, without the texts."""
-    return latest_per_id(clean_columns(_all_writes(spark, folder)).select(TIE_COLUMNS))
+def ties_after(spark: SparkSession, folder: str, *also: str) -> DataFrame:
+    """Course, sender and recipient in ``keyed_after``, and the columns ``also``, without the texts."""
+    return latest_per_id(clean_columns(_all_writes(spark, folder)).select(*TIE_COLUMNS, *also))
 
 
 def load_log_to_keyed_table_job(spark, folder):

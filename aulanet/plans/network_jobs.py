@@ -24,7 +24,7 @@ from aulanet.operators.neighbourhood import group_reach, suggested_peers
 from aulanet.operators.news import news_reach
 from aulanet.plans.dropout import predict_dropout
 from aulanet.plans.graph_jobs import addressed, simple
-from aulanet.plans.ingest_jobs import ingest_csv_exports_job, keyed_after, keyed_before
+from aulanet.plans.ingest_jobs import ingest_csv_exports_job, keyed_after, keyed_before, ties_after
 from aulanet.plans.report_jobs import course_metrics_job
 from aulanet.session import materialize, run_dir
 from aulanet.sources.graph_files import graphml_lines, write_graph_files
@@ -59,7 +59,7 @@ def dated_messages(keyed: DataFrame) -> DataFrame:
 
 def course_network_growth_job(spark, folder):
     """Each course's network at the end of every month of the merged log."""
-    return network_growth(dated_messages(keyed_after(spark, folder)))
+    return network_growth(dated_messages(ties_after(spark, folder, "fecha")))
 
 
 def time_ordered_reach_job(spark, folder):

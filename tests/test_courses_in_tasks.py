@@ -2,11 +2,14 @@
 
 import random
 import uuid
+from datetime import date
 
 import pytest
 
 from aulanet.operators.communities import communities
+from aulanet.operators.growth import network_growth
 from brute import modularity, moved_one_by_one
+from sqlcheck import rows_of_spark
 
 
 def jobs_of(spark, run):
@@ -42,3 +45,11 @@ def test_larger_courses_are_divided_by_joins(spark, edges):
     for course in ("chain", "dense"):
         own = [(a, b) for g, a, b in edges if g == course]
         assert modularity(own, {r.node: r.community for r in found if r.graph_id == course}) >= modularity(own, moved_one_by_one(own)) - 0.02
+
+
+def test_growth_takes_few_jobs_and_agrees_with_joins(spark, edges):
+    dated = [(g, a, b, date(2017, 1 + k % 9, 3)) for k, (g, a, b) in enumerate(edges)]
+    frame = spark.createDataFrame(dated, "graph_id string, src string, dst string, day date")
+    found, jobs = jobs_of(spark, lambda: rows_of_spark(network_growth(frame)))
+    assert jobs < 25
+    assert found == rows_of_spark(network_growth(frame, most_ties=40))
