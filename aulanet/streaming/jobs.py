@@ -18,16 +18,18 @@ from pyspark.sql import functions as F
 
 from aulanet.operators.edges import filter_addressed, flat_edges
 from aulanet.operators.graph import simple_degrees, simple_graph
-from aulanet.plans.ingest_jobs import EXPORT_TABLE_SCHEMA, keyed_before, latest_by_position
-from aulanet.session import run_dir
+from aulanet.plans.ingest_jobs import EXPORT_TABLE_SCHEMA, TIE_COLUMNS, keyed_before, latest_by_position
+from aulanet.session import pin, run_dir
 from aulanet.sources import csv_exports
-from aulanet.sources.keyed import KEY, KeyedTable, clean_columns, merge_updates
-from aulanet.sources.tables import INTERACTION_COLUMNS, read_table
+from aulanet.sources.keyed import KEY, KeyedTable, clean_columns
+from aulanet.sources.tables import INTERACTION_COLUMNS, KEYED_SCHEMA, read_table
 from pyspark.sql import types as T
 
 #: Bytes of landed files that one micro-batch takes, or one file if that is larger.
 BATCH_BYTES = 1 << 30
 
+#: What the degree keeper remembers of each interaction.
+TIE_SCHEMA = T.StructType([field for field in KEYED_SCHEMA if field.name in TIE_COLUMNS])
 DEGREE_SCHEMA = T.StructType(
     [
         T.StructField("graph_id", T.StringType()),
@@ -117,36 +119,35 @@ def stream_ingest_csv_exports_job(spark, folder):
 def degree_stream(spark: SparkSession, landing: str, schema, root: str) -> KeyedTable:
     """Keep per-course simple-graph degrees current while raw log files stream in.
 
-    Each micro-batch merges its writes into the current interaction table, finds
-    the courses it touches (old and new course of every id written) and
+    Each micro-batch, of about ``BATCH_BYTES``, merges its writes into the current ties, which leave out
+    the interactions' texts, finds the courses it touches (old and new course of every id written) and
     recomputes degrees for those courses only.  The degree table is written
     before the interaction table, whose version records the batch, so a batch
     replayed after a stop is recomputed from the same inputs.
     """
-    state = KeyedTable(spark, os.path.join(root, "interactions"))
+    state = KeyedTable(spark, os.path.join(root, "interactions"), schema=TIE_SCHEMA)
     degrees = KeyedTable(spark, os.path.join(root, "degrees"), schema=DEGREE_SCHEMA)
     state.create_if_absent()
     degrees.create_if_absent()
 
     def apply(batch: DataFrame, epoch: int) -> None:
-        before = state.read()
-        after = merge_updates(before, batch)
-        after.cache()
-        ids = clean_columns(batch).select(KEY).distinct()
-        touched = (
-            before.join(ids, KEY, "left_semi").select(F.col("idcurso").alias("graph_id"))
-            .unionByName(clean_columns(batch).select(F.col("idcurso").alias("graph_id")))
-            .filter(F.col("graph_id").isNotNull())
-            .distinct()
-        )
+        fresh_ties = clean_columns(batch).select(TIE_SCHEMA.names)
+        # The table has one row for each id, so that row's course is the old one of an id that is written again.
+        old = state.read().withColumn("old_course", F.col("idcurso")).withColumn("fresh", F.lit(False))
+        new = fresh_ties.withColumn("old_course", F.lit(None).cast("string")).withColumn("fresh", F.lit(True))
+        latest = F.max(F.struct("ingest_seq", "idcurso", "idorigen", "iddestino")).alias("w")
+        after = old.unionByName(new).groupBy(KEY).agg(latest, F.max("old_course").alias("old_course"), F.max("fresh").alias("fresh"))
+        after = pin(after.select(KEY, "w.*", "old_course", "fresh"))
+        courses = F.explode(F.array("old_course", "idcurso")).alias("graph_id")
+        touched = after.filter("fresh").select(courses).filter("graph_id is not null").distinct()
         rows = filter_addressed(flat_edges(after)).join(touched, "graph_id", "left_semi")
         fresh = simple_degrees(simple_graph(rows)).select("graph_id", "node", "degree")
         kept = degrees.read().join(touched, "graph_id", "left_anti")
         degrees.write(kept.unionByName(fresh))
-        state.append(clean_columns(batch))
+        state.write(after)
         after.unpersist()
 
-    stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(landing)
+    stream = spark.readStream.schema(schema).option("maxBytesPerTrigger", BATCH_BYTES).parquet(landing)
     run_available(stream, apply, os.path.join(root, "checkpoint"))
     return degrees
 

@@ -8,6 +8,7 @@ import pytest
 
 from aulanet.operators.communities import communities
 from aulanet.operators.growth import network_growth
+from aulanet.streaming.jobs import degree_stream
 from brute import modularity, moved_one_by_one
 from sqlcheck import rows_of_spark
 
@@ -53,3 +54,16 @@ def test_growth_takes_few_jobs_and_agrees_with_joins(spark, edges):
     found, jobs = jobs_of(spark, lambda: rows_of_spark(network_growth(frame)))
     assert jobs < 25
     assert found == rows_of_spark(network_growth(frame, most_ties=40))
+
+
+def test_degree_stream_takes_small_files_together_and_keeps_no_texts(spark, tmp_path):
+    schema = "idinteraccion string, idorigen string, tipoorigen string, iddestino string, tipodestino string, tipointeraccion string, valorinteraccion string, idprecedente string, idcurso string, fecha string, plataforma string, ingest_seq long"
+    for k in range(3):
+        # Made up for this test: the first message moves from one course to another.
+        row = ("1" if k != 1 else "2", "a", None, "b", None, None, "a long text", None, f"c{k}", None, None, k)
+        spark.createDataFrame([row], schema).coalesce(1).write.mode("append").parquet(str(tmp_path / "landing"))
+    degrees = degree_stream(spark, str(tmp_path / "landing"), spark.createDataFrame([], schema).schema, str(tmp_path / "state"))
+    assert rows_of_spark(degrees.read()) == [("c1", "a", 1), ("c1", "b", 1), ("c2", "a", 1), ("c2", "b", 1)]
+    assert len(degrees.versions()) == 2
+    stored = spark.read.option("recursiveFileLookup", True).option("mergeSchema", True).parquet(str(tmp_path / "state" / "interactions"))
+    assert "valorinteraccion" not in stored.columns
