interaction_history: work out versions from a single shuffle of the writes

Symptom: the job stored the cleaned writes and the starts of versions on the way, and read them back several times; the texts were shuffled twice.
Evidence: over one million writes and their corrections (0.07 GB) it read 7,255,584 rows, shuffled 502 MB, and took 515 CPU seconds a GB, with three sort-merge joins.
Fix: writes are shuffled once by interaction and span of sequence numbers. Windows find the changes there, and one narrow row for each span tells where its versions continue. Spark reuses that shuffle for both, so nothing is stored on the way. Spans are 16 times shorter, as their writes are now sorted with their texts.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 830 -> 501 s, shuffle 5.29 -> 2.30 GB, spill 0.00 -> 0.00 GB, read 4.86 -> 1.66 GB, longest task 20 -> 11 s, peak JVM execution memory of a task 369 -> 185 MB; at 6 GB of input CPU 3480 -> 2006 s, shuffle 32.19 -> 13.99 GB, spill 0.00 -> 0.00 GB, read 30.33 -> 10.23 GB, longest task 27 -> 14 s, peak JVM execution memory of a task 638 -> 201 MB; with hot keys, at 1 GB of input CPU 713 -> 503 s, shuffle 5.32 -> 2.32 GB, spill 0.00 -> 0.00 GB, read 4.85 -> 1.66 GB, longest task 15 -> 12 s, peak JVM execution memory of a task 369 -> 185 MB.

@@ -2,8 +2,8 @@
 
 Writes are compared with the one before them in spans of sequence numbers, so that an interaction
 written very often is worked on by several tasks.  Only one row for each span goes to the whole
-interaction.  What is compared is a 64-bit hash of each write, so the texts are moved once to find
-repeated writes and once to meet their version.
+interaction.  It is worked out from the same shuffled writes that become versions, so the texts are
+read and moved once.
 """
 
 from __future__ import annotations
@@ -11,42 +11,47 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from aulanet.session import materialize
 from aulanet.sources.keyed import KEY, clean_columns
 from aulanet.sources.tables import INTERACTION_COLUMNS
 
-#: Sequence numbers in a span, and so the most writes of one interaction that a task sorts.
-SPAN = 1 << 20
+#: Sequence numbers in a span, and so the most writes of one interaction that a task sorts with their texts.
+SPAN = 1 << 16
 _STATE = [c for c in INTERACTION_COLUMNS if c != KEY]
 
 
-def _by_id() -> Window:
-    return Window.partitionBy(KEY).orderBy("span")
+def _in_span() -> Window:
+    return Window.partitionBy(KEY, "span").orderBy("ingest_seq")
 
 
-def _version_starts(writes: DataFrame, span: int) -> DataFrame:
-    """(idinteraccion, ingest_seq, version, valid_to) for each write that starts a version, from (idinteraccion, ingest_seq, mark)."""
-    writes = writes.withColumn("span", F.floor(F.col("ingest_seq") / span))
-    in_span = Window.partitionBy(KEY, "span").orderBy("ingest_seq")
+def _changes(writes: DataFrame, span: int) -> DataFrame:
+    """Each interaction's first write in a span, and every write that differs from the one before it in the span.
 
-    ends = writes.groupBy(KEY, "span").agg(F.max(F.struct("ingest_seq", "mark")).alias("last"))
-    ends = ends.select(KEY, "span", F.lag("last.mark").over(_by_id()).alias("span_before"))
-    compared = writes.withColumn("before", F.lag("mark").over(in_span)).join(ends, [KEY, "span"])
-    before = F.coalesce("before", "span_before")
-    starts = compared.filter(before.isNull() | (before != F.col("mark"))).select(KEY, "span", "ingest_seq")
-    starts, _ = materialize(starts, "version-starts")
+    ``mark`` is a hash of the ten columns, ``place`` numbers the rows of a span, and ``next`` is the next row's ``ingest_seq``.
+    """
+    # A hash leaves NULLs out, so each column is preceded by whether it is one.
+    mark = F.xxhash64(*[part for c in _STATE for part in (F.col(c).isNull(), F.col(c))])
+    writes = writes.withColumn("span", F.floor(F.col("ingest_seq") / span)).filter("span IS NOT NULL")
+    # Marks made after the shuffle need the same columns as the versions do, so Spark shuffles the writes once for both.
+    writes = writes.repartition(KEY, "span").withColumn("mark", mark)
+    changes = writes.withColumn("before", F.lag("mark").over(_in_span())).filter("before IS NULL OR before != mark").drop("before")
+    return changes.withColumn("place", F.row_number().over(_in_span())).withColumn("next", F.lead("ingest_seq").over(_in_span()))
 
-    sizes = starts.groupBy(KEY, "span").agg(F.count(F.lit(1)).alias("n"), F.min("ingest_seq").alias("first"))
-    sizes = sizes.select(
-        KEY,
-        "span",
-        (F.sum("n").over(_by_id()) - F.col("n")).alias("earlier"),
-        F.lead("first").over(_by_id()).alias("next_span"),
-    )
-    placed = starts.withColumn("place", F.row_number().over(in_span)).withColumn("next", F.lead("ingest_seq").over(in_span))
-    return placed.join(sizes, [KEY, "span"]).select(
-        KEY, "ingest_seq", (F.col("earlier") + F.col("place")).alias("version"), F.coalesce("next", "next_span").alias("valid_to")
-    )
+
+def _spans(changes: DataFrame) -> DataFrame:
+    """One row for each interaction and span in which versions start.
+
+    ``repeats`` is 1 if the first row of the span only repeats the span before, else 0.  ``earlier`` counts the versions
+    that started before the span, and ``next_span`` is the ``ingest_seq`` of the first one after it.
+    """
+    by_id = Window.partitionBy(KEY).orderBy("span")
+    firsts = {"first_mark": F.first("mark"), "first": F.first("ingest_seq"), "second": F.nth_value("ingest_seq", 2)}
+    last_rows = changes.withColumns({name: value.over(_in_span()) for name, value in firsts.items()}).filter("next IS NULL")
+    spans = last_rows.select(KEY, "span", "place", "mark", *firsts)
+    repeats = F.coalesce((F.lag("mark").over(by_id) == F.col("first_mark")).cast("int"), F.lit(0))
+    spans = spans.withColumn("repeats", repeats).withColumn("starts", F.col("place") - F.col("repeats")).filter("starts > 0")
+    start = F.when(F.col("repeats") == 1, F.col("second")).otherwise(F.col("first"))
+    earlier = F.sum("starts").over(by_id) - F.col("starts")
+    return spans.select(KEY, "span", "repeats", earlier.alias("earlier"), F.lead(start).over(by_id).alias("next_span"))
 
 
 def version_history(writes: DataFrame, span: int = SPAN) -> DataFrame:
@@ -56,18 +61,14 @@ def version_history(writes: DataFrame, span: int = SPAN) -> DataFrame:
     ``valid_to`` that of the next version's, or NULL while it is current.  Repeated writes change nothing.
     """
     # Cleaned text is never empty, so '' can stand for a NULL id in groups and joins.
-    rows = clean_columns(writes).filter("ingest_seq IS NOT NULL").withColumn(KEY, F.coalesce(KEY, F.lit("")))
-    rows = rows.groupBy(KEY, "ingest_seq").agg(F.max(F.struct(*_STATE)).alias("state"))
-    rows, _ = materialize(rows, "writes")
-    # A hash leaves NULLs out, so each column is preceded by whether it is one.
-    mark = F.xxhash64(*[part for c in _STATE for part in (F.col(f"state.{c}").isNull(), F.col(f"state.{c}"))])
-    starts = _version_starts(rows.select(KEY, "ingest_seq", mark.alias("mark")), span)
-    return rows.join(starts, [KEY, "ingest_seq"]).select(
+    rows = clean_columns(writes).withColumn(KEY, F.coalesce(KEY, F.lit("")))
+    changes = _changes(rows, span)
+    return changes.join(_spans(changes), [KEY, "span"]).filter("place > repeats").select(
         F.nullif(F.col(KEY), F.lit("")).alias(KEY),
-        "version",
-        *[F.col(f"state.{c}").alias(c) for c in _STATE],
+        (F.col("earlier") + F.col("place") - F.col("repeats")).alias("version"),
+        *_STATE,
         F.col("ingest_seq").alias("valid_from"),
-        "valid_to",
+        F.coalesce("next", "next_span").alias("valid_to"),
     )
 
 

@@ -53,5 +53,18 @@ def test_history_sees_a_value_that_changes_its_column(spark):
     assert rows_of_spark(history.select("idinteraccion", "version", "idorigen", "iddestino", "valid_from", "valid_to")) == sorted(
         [("1", 1, "a", None, 1, 2), ("1", 2, None, "a", 2, None), (None, 1, None, "a", 4, None)], key=repr
     )
-    # The texts are grouped once and written; what follows reads them from there.
+    # No group carries the texts.
     assert "max(struct" not in _plan(history)
+
+
+def test_history_reads_its_writes_once(spark, tmp_path):
+    states = {1: "a", 2: "a", 3: None, 4: None, 5: None, 8: "b", 9: "b", 12: "b", 13: "a"}
+    rows = [{"idinteraccion": "1", "idorigen": state, "ingest_seq": seq} for seq, state in states.items()]
+    _writes(spark, *rows, *rows[::2], {"idinteraccion": "", "ingest_seq": 6}).write.parquet(str(tmp_path / "writes"))
+    history = version_history(spark.read.parquet(str(tmp_path / "writes")), span=2)
+    history = history.select("idinteraccion", "version", "idorigen", "valid_from", "valid_to")
+    got = [tuple(row) for row in history.collect()]
+    want = [("1", 1, "a", 1, 3), ("1", 2, None, 3, 8), ("1", 3, "b", 8, 13), ("1", 4, "a", 13, None), (None, 1, None, 6, None)]
+    assert sorted(got, key=repr) == sorted(want, key=repr)
+    final = history._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    assert final.count("FileScan") == 1
