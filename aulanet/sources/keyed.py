@@ -4,9 +4,10 @@ versioned storage that readers always see whole.
 Raw writes arrive with padded, inconsistently spelled values and may repeat.
 ``clean_columns`` trims every text column and reads '' and 'null' as NULL;
 ``latest_per_id`` keeps, for each id, the write with the highest
-``ingest_seq``.  It is a plain ``groupBy`` with ``max(struct(ingest_seq, ...))``,
-so Spark combines map-side before the shuffle and an id written a million
-times costs one row per task, not a million rows in one task.
+``ingest_seq``.  It is the first row of a window, which Spark looks for in each
+task before the shuffle, so an id written a million times costs one row per
+task, not a million rows in one task.  Columns that a job doesn't use are left
+out of the scan and the shuffle.
 
 ``KeyedTable`` stores each state of the table as a new version folder under
 one root: the whole table, or only the rows that were written since.  A version counts once its row is in the table's commit log,
@@ -21,7 +22,7 @@ import os
 import uuid
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
@@ -40,8 +41,8 @@ def clean_columns(raw: DataFrame, extra: tuple = ("ingest_seq",)) -> DataFrame:
 def latest_per_id(rows: DataFrame, order: str = "ingest_seq") -> DataFrame:
     """One row per id: the one with the highest ``order`` value (ties are identical replays)."""
     others = [c for c in rows.columns if c not in (KEY, order)]
-    best = F.max(F.struct(F.col(order), *[F.col(c) for c in others])).alias("w")
-    return rows.groupBy(KEY).agg(best).select(KEY, *[F.col(f"w.{c}").alias(c) for c in others], F.col(f"w.{order}").alias(order))
+    newest_first = Window.partitionBy(KEY).orderBy(F.col(order).desc())
+    return rows.withColumn("place", F.row_number().over(newest_first)).filter("place = 1").select(KEY, *others, order)
 
 
 def load_log(log: DataFrame) -> DataFrame:

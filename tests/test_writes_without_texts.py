@@ -1,6 +1,6 @@
 """Jobs over the write log that need no texts, or only once, leave them out of their groups."""
 
-from aulanet.plans.ingest_jobs import TIE_COLUMNS, keyed_after, keyed_before, ties_after, ties_before
+from aulanet.plans.ingest_jobs import TIE_COLUMNS, course_move_report_job, keyed_after, keyed_before, ties_after, ties_before
 from aulanet.sources.history import version_history
 from aulanet.sources.keyed import duplicate_report
 from aulanet.sources.tables import INTERACTION_COLUMNS
@@ -28,6 +28,25 @@ def test_ties_are_those_of_the_keyed_table(spark, tmp_path):
         assert "valorinteraccion" not in _plan(got).split("Relation")[0]
 
 
+def test_moves_are_found_without_texts(spark, tmp_path):
+    log = [{"idinteraccion": k, "idorigen": "a", "iddestino": " b", "idcurso": "7", "valorinteraccion": "hi", "ingest_seq": n} for n, k in enumerate(["1", "2", "3", "null"])]
+    updates = [
+        {"idinteraccion": "1", "idorigen": "a ", "iddestino": "b", "idcurso": "7", "valorinteraccion": "hello", "ingest_seq": 10},
+        {"idinteraccion": " 2", "idorigen": "a", "iddestino": "null", "idcurso": "8", "ingest_seq": 12},
+        {"idinteraccion": "2", "idorigen": "c", "iddestino": "b", "idcurso": "7", "ingest_seq": 11},
+        {"idinteraccion": "", "idorigen": "c", "ingest_seq": 13},
+        {"idinteraccion": "4", "idorigen": "c", "ingest_seq": 14},
+    ]
+    _writes(spark, *log, log[1]).write.parquet(str(tmp_path / "interaction_log.parquet"))
+    _writes(spark, *updates, updates[1]).write.parquet(str(tmp_path / "interaction_updates.parquet"))
+    moves = course_move_report_job(spark, str(tmp_path))
+    assert rows_of_spark(moves) == [("2", "7", "8", "a", "a", "b", None)]
+    plan = moves._jdf.queryExecution().executedPlan().toString()
+    assert "valorinteraccion" not in plan
+    # Only the latest write that a task has of each id is shuffled.
+    assert "WindowGroupLimit" in plan
+
+
 def test_duplicates_are_counted_without_copies_of_rows(spark):
     log = _writes(
         spark,
